@@ -103,3 +103,35 @@ def jerk_energy_features(readings: DataFrame, keys: list[str]) -> DataFrame:
         F.avg(F.col("accel_mag") * F.col("accel_mag")).alias("energy"),
         F.coalesce(F.avg(jerk), F.lit(0.0)).alias("jerk_mean"),
     )
+
+
+def rolling_context(features: DataFrame, part: list[str], ts: str = "ts_sec") -> DataFrame:
+    """Trailing 3 s and 5 s averages of ``accel_mag_mean`` and ``accel_mag_std``.
+
+    For second t the windows hold the rows with ts_sec in [t-2, t] and [t-4, t];
+    missing seconds are absent, never filled. Each row is fanned out to the
+    five seconds whose windows it belongs to and one aggregate per
+    (file, second) finishes the job, so a file is never gathered in one task.
+    """
+    fanned = features.select(*part, ts, "accel_mag_mean", "accel_mag_std", F.explode(F.sequence(F.lit(0), F.lit(4))).alias("_d"))
+    fanned = fanned.withColumn("_target", F.col(ts) + F.col("_d"))
+    near = F.col("_d") <= 2
+    agg = fanned.groupBy(*part, "_target").agg(
+        F.count_if(F.col("_d") == 0).alias("_own"),
+        F.avg(F.when(near, F.col("accel_mag_mean"))).alias("roll3_accel_mag_mean"),
+        F.avg(F.when(near, F.col("accel_mag_std"))).alias("roll3_accel_mag_std"),
+        F.count_if(near).alias("n3"),
+        F.avg("accel_mag_mean").alias("roll5_accel_mag_mean"),
+        F.avg("accel_mag_std").alias("roll5_accel_mag_std"),
+        F.count(F.lit(1)).alias("n5"),
+    )
+    return agg.where(F.col("_own") > 0).select(
+        *part,
+        F.col("_target").alias(ts),
+        "roll3_accel_mag_mean",
+        "roll3_accel_mag_std",
+        "n3",
+        "roll5_accel_mag_mean",
+        "roll5_accel_mag_std",
+        "n5",
+    )

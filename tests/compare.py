@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,6 +23,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return ("v", v.astimezone(datetime.timezone.utc).replace(tzinfo=None))
     if isinstance(v, float):
         return ("f", v)
     if isinstance(v, (list, tuple)):
