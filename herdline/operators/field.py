@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdline.functions import floor_seconds, parse_number
-from herdline.operators.readings import quarantine_lines
+from herdline.operators.features import second_features
+from herdline.operators.readings import clean_readings, quarantine_lines
 
 FIELD_CELLS = ["timestamp", "accel_x_mps2", "accel_y_mps2", "accel_z_mps2", "mag_x_uT", "mag_y_uT", "mag_z_uT"]
 
@@ -81,3 +82,15 @@ def late_beyond_watermark(dedup: DataFrame, delay_s: int = 3600, blocks: int | N
     watermark = (F.greatest("_local", "_carry") - F.lit(delay_s)).alias("watermark_sec")
     scored = joined.select("file_path", "line_no", "first_received_at", "ts_sec", watermark)
     return scored.where(F.col("ts_sec") < F.col("watermark_sec"))
+
+
+def field_second_features(lines: DataFrame, include_mag: bool = True) -> DataFrame:
+    """Per (file_path, ts_sec) features of uploaded lines, each line counted once.
+
+    All deliveries of a line carry the same text, hence the same second, so
+    one hash exchange on (file_path, ts_sec) serves both the removal of
+    repeated deliveries and the per-second aggregate.
+    """
+    valid = clean_readings(lines, id_col="line_no")
+    once = valid.repartition("file_path", "ts_sec").dropDuplicates(["file_path", "ts_sec", "line_no"])
+    return second_features(once, ["file_path", "ts_sec"], include_mag)

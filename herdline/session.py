@@ -21,11 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_ROOT_CONF = "spark.herdline.outputRoot"
 
 
-def build_session(master: str = "local[*]", app_name: str = "herdline", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs are tuned for."""
+def build_session(
+    master: str = "local[*]", app_name: str = "herdline", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the settings the jobs are tuned for.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs
+    every task; it takes effect when this call starts the JVM.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
