@@ -3,6 +3,7 @@
 from herdline.functions.parsing import (
     NUMBER_PATTERN,
     is_number,
+    checked_number,
     parse_number,
     floor_seconds,
     truncate_to_long,
@@ -22,6 +23,7 @@ from herdline.functions.paths import (
 __all__ = [
     "NUMBER_PATTERN",
     "is_number",
+    "checked_number",
     "parse_number",
     "floor_seconds",
     "truncate_to_long",

@@ -24,15 +24,30 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_number(cell: str | Column) -> Column:
-    """DOUBLE value of a text cell, NULL unless the text is a finite number."""
+    """DOUBLE value of a text cell, NULL unless the text is a finite number.
+
+    ``v - v + v`` is ``v`` for finite values and NaN for an overflow to
+    infinity, which ``nanvl`` then turns into NULL; the repeated ``v`` is one
+    common subexpression, parsed once per row.
+    """
     text = _col(cell)
     value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    return F.nanvl(value - value + value, F.lit(None).cast("double"))
 
 
 def is_number(cell: str | Column) -> Column:
-    """TRUE when the cell parses as a finite number (never NULL)."""
-    return parse_number(cell).isNotNull()
+    """TRUE when the cell parses as a finite number (never NULL).
+
+    Meant for filters on raw text: after ``where(is_number(c))`` the cell can
+    be read with a plain ``try_cast`` (see ``checked_number``).
+    """
+    text = _col(cell)
+    return F.coalesce(text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < F.lit(_INF)), F.lit(False))
+
+
+def checked_number(cell: str | Column) -> Column:
+    """DOUBLE value of a cell already known to satisfy ``is_number``."""
+    return _col(cell).try_cast("double")
 
 
 def floor_seconds(seconds: str | Column) -> Column:

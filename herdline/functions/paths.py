@@ -25,23 +25,25 @@ def _col(c: str | Column) -> Column:
 
 def file_name(path: str | Column) -> Column:
     """Last segment of a path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def file_stem(path: str | Column) -> Column:
     """File name without a trailing ``.csv``."""
-    return F.regexp_extract(file_name(path), r"^(.*?)(\.csv)?$", 1)
+    name = file_name(path)
+    return F.when(name.endswith(".csv"), F.left(name, F.length(name) - 4)).otherwise(name)
 
 
 def stem_head(path: str | Column) -> Column:
     """Text before the first underscore of the stem (the whole stem if none)."""
-    return F.regexp_extract(file_stem(path), r"^([^_]*)", 1)
+    return F.substring_index(file_stem(path), "_", 1)
 
 
 def stem_tail(path: str | Column) -> Column:
     """Text after the first underscore of the stem; NULL when there is none."""
     stem = file_stem(path)
-    return F.when(stem.contains("_"), F.regexp_extract(stem, r"^[^_]*_(.*)$", 1))
+    cut = F.instr(stem, "_")
+    return F.when(cut > 0, F.substr(stem, cut + 1))
 
 
 def cow_id_from_path(path: str | Column) -> Column:

@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.functions import cow_id_from_path, file_stem, is_valid_cow_id, parse_number, stem_tail, truncate_to_long
+from herdline.functions import (
+    checked_number,
+    cow_id_from_path,
+    file_stem,
+    is_number,
+    is_valid_cow_id,
+    parse_number,
+    stem_tail,
+    truncate_to_long,
+)
 
 RECORDING = ["cow_id", "date_code"]
 KEY = ["cow_id", "date_code", "ts_sec"]
@@ -30,13 +39,14 @@ def with_label_file_key(df: DataFrame, path_col: str = "file_path") -> DataFrame
 def valid_label_lines(lines: DataFrame) -> DataFrame:
     """Valid lines of validly named files, with key, class and ``label_id``."""
     keyed = with_label_file_key(lines.select("label_id", "file_path", "timestamp", "behavior"))
-    parsed = keyed.where("valid_name").select(
+    numeric = keyed.where(F.col("valid_name") & is_number("timestamp") & is_number("behavior"))
+    parsed = numeric.select(
         "label_id",
         "file_path",
         "cow_id",
         "date_code",
-        truncate_to_long(parse_number("timestamp")).alias("ts_sec"),
-        truncate_to_long(parse_number("behavior")).alias("behavior"),
+        truncate_to_long(checked_number("timestamp")).alias("ts_sec"),
+        truncate_to_long(checked_number("behavior")).alias("behavior"),
     )
     return parsed.where(F.col("ts_sec").isNotNull() & F.col("behavior").isNotNull())
 

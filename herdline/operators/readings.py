@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdline.functions import floor_seconds, magnitude, parse_number, stem_head, stem_tail
+from herdline.functions import checked_number, floor_seconds, is_number, magnitude, parse_number, stem_head, stem_tail
 
 REQUIRED_COLUMNS = ("timestamp", "accel_x_mps2", "accel_y_mps2", "accel_z_mps2")
 ACCEL_COLUMNS = ("accel_x_mps2", "accel_y_mps2", "accel_z_mps2")
@@ -24,25 +24,28 @@ def with_recording_key(df: DataFrame, path_col: str = "file_path") -> DataFrame:
     return df.withColumn("tag_id", stem_head(path_col)).withColumn("date_code", stem_tail(path_col))
 
 
-def parsed_readings(lines: DataFrame) -> DataFrame:
-    """Every line with its cells parsed to DOUBLE (NULL when not a number)."""
-    cols = [F.col(c) for c in lines.columns if c not in ("timestamp",) + READING_CELLS]
-    parsed = [parse_number(c).alias(c) for c in ("timestamp",) + READING_CELLS]
-    return lines.select(*cols, *parsed)
-
-
-def valid_condition() -> Column:
-    return F.col("timestamp").isNotNull() & F.col("accel_x_mps2").isNotNull() & F.col(
-        "accel_y_mps2"
-    ).isNotNull() & F.col("accel_z_mps2").isNotNull()
+def valid_line() -> Column:
+    """Filter on raw text: timestamp and all acceleration cells are numbers."""
+    cond = is_number(REQUIRED_COLUMNS[0])
+    for c in REQUIRED_COLUMNS[1:]:
+        cond = cond & is_number(c)
+    return cond
 
 
 def clean_readings(lines: DataFrame, id_col: str = "reading_id", path_col: str = "file_path") -> DataFrame:
     """Typed valid readings with recording key, one-second bucket and magnitudes.
 
-    Keeps ``id_col`` and ``path_col``; repeated lines are kept.
+    Keeps ``id_col`` and ``path_col``; repeated lines are kept. The validity
+    filter runs on the raw text, so the required cells are parsed with a plain
+    cast afterwards and no cell is parsed twice in the projection.
     """
-    parsed = parsed_readings(lines.select(id_col, path_col, "timestamp", *READING_CELLS)).where(valid_condition())
+    kept = lines.select(id_col, path_col, "timestamp", *READING_CELLS).where(valid_line())
+    parsed = kept.select(
+        id_col,
+        path_col,
+        *[checked_number(c).alias(c) for c in REQUIRED_COLUMNS],
+        *[parse_number(c).alias(c) for c in MAG_COLUMNS],
+    )
     return parsed.select(
         id_col,
         path_col,
