@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from herdline.session import checkpoint_dir
+
 KEY = ["cow_id", "date_code", "ts_sec"]
 
 
@@ -87,8 +89,12 @@ def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params:
 
     The input is hash-partitioned on the row key and sorted within partitions,
     so the same rows give the same forest for a given partition count. Rows
-    are cached for the tree-building passes and released afterwards.
+    are cached for the tree-building passes and released afterwards. Node IDs
+    are cached between passes, so deep trees are not shipped to the executors
+    on every level, and that cache is checkpointed every ten levels, which keeps
+    its lineage short if an executor is lost.
     """
+    checkpoint_dir(train.sparkSession)
     n_parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = (
         train.select(*KEY, *feature_cols, class_index(classes).alias("label"), F.col(weight_col).alias("weight"))
@@ -111,6 +117,8 @@ def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params:
             subsamplingRate=1.0,
             minInstancesPerNode=1,
             seed=params.seed,
+            cacheNodeIds=True,
+            checkpointInterval=10,
         )
         return Pipeline(stages=[assembler, forest]).fit(prepared)
     finally:
