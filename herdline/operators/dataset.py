@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdline.operators.features import feature_columns, second_features
+from herdline.operators.joins import BROADCAST_MAX_ROWS, checked_broadcast
 
 KEY = ["cow_id", "date_code", "ts_sec"]
 RECORDING = ["cow_id", "date_code"]
@@ -107,3 +108,52 @@ def label_coverage(sensor_seconds: DataFrame, labels: DataFrame, catalog: DataFr
         .otherwise(F.col("joined_seconds") / F.col("sensor_seconds"))
         .alias("labelled_share"),
     )
+
+
+def sensor_label_alignment(sensor_seconds: DataFrame, labels: DataFrame, catalog: DataFrame,
+                           max_ranges: int | None = None) -> DataFrame:
+    """Per catalogue recording, how the label file's time span sits on the sensor file's.
+
+    Label files are written by hand against the collar clock, so their first and
+    last seconds drift from the sensor file's by some seconds; a large offset or
+    many label seconds outside the sensor span point to a clock shift or a file
+    paired with the wrong day. ``sensor_seconds`` is one row per (cow_id,
+    date_code, ts_sec) with a valid reading; ``labels`` the clean labels. A
+    recording without valid readings has no sensor span, so all its label
+    seconds count as outside it.
+
+    Both sides reduce to one row per recording (partial aggregation before the
+    shuffle); the per-recording sensor span then meets the label seconds through
+    a size-checked broadcast, so the label table is scanned once more without a
+    shuffle of its own.
+    """
+    recs = catalog.select(*RECORDING).distinct()
+    span = sensor_seconds.groupBy(*RECORDING).agg(
+        F.min("ts_sec").alias("sensor_first_sec"), F.max("ts_sec").alias("sensor_last_sec"))
+    span = checked_broadcast(span, max_ranges or BROADCAST_MAX_ROWS)
+    lab = labels.join(recs, RECORDING, "left_semi").select(*KEY)
+    placed = lab.join(span, RECORDING, "left")
+    label_side = placed.groupBy(*RECORDING).agg(
+        F.min("ts_sec").alias("label_first_sec"),
+        F.max("ts_sec").alias("label_last_sec"),
+        F.count(F.lit(1)).alias("label_seconds"),
+        F.count_if(F.col("ts_sec") < F.col("sensor_first_sec")).alias("labels_before_sensor"),
+        F.count_if(F.col("ts_sec") > F.col("sensor_last_sec")).alias("labels_after_sensor"),
+        F.count_if(F.col("ts_sec").between(F.col("sensor_first_sec"), F.col("sensor_last_sec"))).alias("_inside"),
+    )
+    out = recs.join(span, RECORDING, "left").join(label_side, RECORDING, "left")
+    overlap = (F.least("sensor_last_sec", "label_last_sec") - F.greatest("sensor_first_sec", "label_first_sec") + 1)
+    return out.select(
+        *RECORDING,
+        "sensor_first_sec",
+        "sensor_last_sec",
+        "label_first_sec",
+        "label_last_sec",
+        (F.col("label_first_sec") - F.col("sensor_first_sec")).alias("start_offset_sec"),
+        (F.col("label_last_sec") - F.col("sensor_last_sec")).alias("end_offset_sec"),
+        F.greatest(F.coalesce(overlap, F.lit(0)), F.lit(0)).cast("bigint").alias("overlap_span_sec"),
+        F.coalesce("label_seconds", F.lit(0)).cast("bigint").alias("label_seconds"),
+        F.coalesce("labels_before_sensor", F.lit(0)).cast("bigint").alias("labels_before_sensor"),
+        F.coalesce("labels_after_sensor", F.lit(0)).cast("bigint").alias("labels_after_sensor"),
+        F.coalesce(F.col("label_seconds") - F.col("_inside"), F.lit(0)).cast("bigint").alias("labels_outside_sensor"),
+    )

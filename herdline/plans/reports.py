@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdline.operators import dataset as ds_ops
 from herdline.operators import features as feat_ops
 from herdline.operators import field as field_ops
 from herdline.operators import quality as q_ops
@@ -127,6 +128,14 @@ def named_label_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(*RECORDING, "ts_sec", "behavior", "behavior_name")
 
 
+def sensor_label_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paired recording, the label file's time span against the sensor file's."""
+    catalog = common.broadcast_catalog(spark, data_dir)
+    by_rec = ds_ops.readings_by_recording(common.readings(spark, data_dir), catalog)
+    sensor_seconds = by_rec.select(*RECORDING, "ts_sec").distinct()
+    return ds_ops.sensor_label_alignment(sensor_seconds, common.labels(spark, data_dir), catalog)
+
+
 def field_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded line once, with first arrival time and delivery count."""
     return field_ops.field_lines(field_readings(spark, data_dir))
