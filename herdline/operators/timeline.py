@@ -9,7 +9,7 @@ unbounded length (bouts) use the blocked neighbour scan of ``sequence``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdline.operators.sequence import with_neighbours
@@ -96,3 +96,39 @@ def name_classes(timeline: DataFrame, names: DataFrame, cls: str, out: str) -> D
     lookup = names.select(F.col("class_id").alias(cls), F.col("class_name").alias(out))
     joined = timeline.join(lookup, cls, "left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit("unknown")))
+
+
+def _length_at(pos) -> Column:
+    """The histogram length whose run of sorted positions contains ``pos``."""
+    holds = (F.col("_upto") - F.col("_n") < pos) & (F.col("_upto") >= pos)
+    return F.max(F.when(holds, F.col("_len")))
+
+
+def bout_duration_profile(bouts: DataFrame, cls: str = "behavior", length: str = "n_seconds") -> DataFrame:
+    """Per class: bout count, total, shortest, mean, exact median and longest bout length.
+
+    Bouts first reduce to a histogram of (class, length) counts, with map-side
+    partial aggregation, so a class holding most bouts is still counted by
+    many tasks. The histogram has at most one row per distinct length of a
+    class, and the median is read from its running counts: the mean of the
+    values at positions floor((n + 1) / 2) and ceil((n + 1) / 2) of the sorted
+    lengths.
+    """
+    hist = bouts.groupBy(cls, F.col(length).alias("_len")).agg(F.count(F.lit(1)).alias("_n"))
+    per_class = Window.partitionBy(cls)
+    running = per_class.orderBy("_len").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        cls, "_len", "_n",
+        F.sum("_n").over(running).alias("_upto"),
+        F.sum("_n").over(per_class).alias("_total"),
+    )
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.ceil((F.col("_total") + 1) / 2)
+    return ranked.groupBy(cls).agg(
+        F.sum("_n").cast("bigint").alias("n_bouts"),
+        F.sum(F.col("_len") * F.col("_n")).cast("bigint").alias("total_seconds"),
+        F.min("_len").cast("bigint").alias("min_seconds"),
+        (F.sum(F.col("_len") * F.col("_n")) / F.sum("_n")).alias("mean_seconds"),
+        ((_length_at(lo) + _length_at(hi)) / 2.0).alias("median_seconds"),
+        F.max("_len").cast("bigint").alias("max_seconds"),
+    )

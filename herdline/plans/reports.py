@@ -105,6 +105,11 @@ def behavior_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def behavior_bout_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per behaviour, how many bouts the label timelines hold and how long they last."""
+    return tl_ops.bout_duration_profile(tl_ops.bouts(common.labels(spark, data_dir), RECORDING, "behavior"))
+
+
 def daily_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled seconds per cow, day and behaviour, with their share of the day."""
     return tl_ops.daily_time_budget(common.labels(spark, data_dir))

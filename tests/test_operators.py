@@ -197,6 +197,23 @@ def test_bouts_cross_block_edges(spark):
     assert got == [(3590, 10999, 3, 7410), (11000, 11000, 4, 1)]
 
 
+def test_bout_duration_profile_matches_brute_force(spark):
+    # Odd cases: a class with one bout, even and odd bout counts, repeated lengths,
+    # and a null class, which forms its own group.
+    bouts = [(0, 2), (0, 2), (0, 5), (0, 9), (1, 7), (2, 1), (2, 4), (2, 4), (None, 3), (None, 6)]
+    df = spark.createDataFrame(bouts, "behavior bigint, n_seconds bigint")
+    got = {r.behavior: tuple(r)[1:] for r in tl_ops.bout_duration_profile(df).collect()}
+    expected = {}
+    for cls in {c for c, _ in bouts}:
+        lengths = sorted(n for c, n in bouts if c == cls)
+        mid = len(lengths) // 2
+        median = lengths[mid] if len(lengths) % 2 else (lengths[mid - 1] + lengths[mid]) / 2
+        expected[cls] = (len(lengths), sum(lengths), lengths[0], sum(lengths) / len(lengths), median, lengths[-1])
+    assert got.keys() == expected.keys()
+    for cls, row in expected.items():
+        assert got[cls] == pytest.approx(row), cls
+
+
 def test_class_names_unknown(spark):
     tl = spark.createDataFrame([(0,), (1,), (7,)], "pred_behavior bigint")
     names = spark.createDataFrame([(0, "rest"), (7, "3")], "class_id bigint, class_name string")
