@@ -33,6 +33,9 @@ class ForestParams:
     max_bins: int = 32
     seed: int = 42
     test_size: float = 0.2
+    # Memory for the split statistics of one pass; more nodes per pass means
+    # fewer passes over the training rows for deep trees.
+    max_memory_mb: int = 1024
 
 
 @dataclass
@@ -119,6 +122,7 @@ def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params:
             seed=params.seed,
             cacheNodeIds=True,
             checkpointInterval=10,
+            maxMemoryInMB=params.max_memory_mb,
         )
         return Pipeline(stages=[assembler, forest]).fit(prepared)
     finally:
