@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdline.operators import alignment as align_ops
 from herdline.operators import dataset as ds_ops
 from herdline.operators import features as feat_ops
 from herdline.operators import field as field_ops
@@ -141,6 +142,16 @@ def sensor_label_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds_ops.sensor_label_alignment(sensor_seconds, common.labels(spark, data_dir), catalog)
 
 
+def recording_alignment_offset(spark: SparkSession, data_dir: str, max_shift_sec: int = 300) -> DataFrame:
+    """Per paired recording, the constant label clock shift that joins the most seconds."""
+    catalog = common.broadcast_catalog(spark, data_dir)
+    recs = catalog.select(*RECORDING).distinct()
+    by_rec = ds_ops.readings_by_recording(common.readings(spark, data_dir), catalog)
+    sensor_seconds = by_rec.select(*RECORDING, "ts_sec").distinct()
+    label_seconds = common.labels(spark, data_dir).join(recs, RECORDING, "left_semi").select(*RECORDING, "ts_sec")
+    return align_ops.recording_alignment_offset(sensor_seconds, label_seconds, recs, max_shift=max_shift_sec)
+
+
 def field_readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded line once, with first arrival time and delivery count."""
     return field_ops.field_lines(field_readings(spark, data_dir))

@@ -219,3 +219,46 @@ def test_class_names_unknown(spark):
     names = spark.createDataFrame([(0, "rest"), (7, "3")], "class_id bigint, class_name string")
     got = {r.pred_behavior: r.name for r in tl_ops.name_classes(tl, names, "pred_behavior", "name").collect()}
     assert got == {0: "rest", 1: "unknown", 7: "3"}
+
+
+def _best_shift_brute_force(labels, sensors, k):
+    curve = {s: sum(1 for t in labels if t + s in sensors) for s in range(-k, k + 1)}
+    best = max(curve, key=lambda s: (curve[s], -abs(s), -s))
+    return curve[0], (best if curve[best] > 0 else None), curve[best]
+
+
+def test_recording_alignment_offset_matches_brute_force(spark):
+    from herdline.operators import alignment as align_ops
+
+    k = 20
+    # Odd cases: fragmented runs on both sides, a label file 7 s late, a tie
+    # between +3 and -3 (goes to -3), a best shift exactly at the range edge,
+    # a shift beyond the range, and recordings missing one side entirely.
+    cases = {
+        ("C01", "0725"): ([*range(100, 130), *range(140, 145), 150, 152, 154], [*range(107, 137), *range(147, 150), 157, 161]),
+        ("C02", "0725"): ([10, 11], [7, 8, 13, 14]),
+        ("C03", "0725"): (list(range(500, 510)), list(range(520, 530))),
+        ("C04", "0725"): (list(range(0, 5)), list(range(100, 105))),
+        ("C05", "0725"): ([1, 2, 3], []),
+        ("C06", "0725"): ([], [1, 2, 3]),
+        ("C07", "0725"): ([*range(0, 3600, 2)], [*range(3590, 7300)]),
+    }
+    lab = [(c, d, t) for (c, d), (ls, _) in cases.items() for t in ls]
+    sen = [(c, d, t) for (c, d), (_, ss) in cases.items() for t in ss]
+    schema = "cow_id string, date_code string, ts_sec bigint"
+    recs = spark.createDataFrame(list(cases), "cow_id string, date_code string")
+    got = align_ops.recording_alignment_offset(
+        spark.createDataFrame(sen, schema), spark.createDataFrame(lab, schema), recs, max_shift=k, bucket_width=50
+    ).collect()
+    assert len(got) == len(cases)
+    for row in got:
+        ls, ss = cases[(row.cow_id, row.date_code)]
+        unshifted, best, at_best = _best_shift_brute_force(ls, set(ss), k)
+        assert (row.label_seconds, row.sensor_seconds) == (len(ls), len(ss))
+        assert (row.joined_seconds_unshifted, row.best_shift_sec, row.joined_seconds_at_best) == (unshifted, best, at_best), row
+        assert row.gain_seconds == at_best - unshifted
+    by_key = {(r.cow_id, r.date_code): r for r in got}
+    assert by_key[("C01", "0725")].best_shift_sec == 7
+    assert by_key[("C02", "0725")].best_shift_sec == -3
+    assert by_key[("C03", "0725")].best_shift_sec == 20
+    assert by_key[("C04", "0725")].best_shift_sec is None
