@@ -262,3 +262,68 @@ def test_recording_alignment_offset_matches_brute_force(spark):
     assert by_key[("C02", "0725")].best_shift_sec == -3
     assert by_key[("C03", "0725")].best_shift_sec == 20
     assert by_key[("C04", "0725")].best_shift_sec is None
+
+
+def _activity_brute_force(rows, min_hour_seconds, min_peers, z_threshold):
+    import math
+    from collections import Counter, defaultdict
+
+    per_hour = defaultdict(Counter)
+    for f, t, c in rows:
+        per_hour[(f, t - t % 3600)][c] += 1
+    kept = {k: v for k, v in per_hour.items() if sum(v.values()) >= min_hour_seconds}
+    by_hod = defaultdict(list)
+    for (f, h), v in kept.items():
+        by_hod[(h % 86400) // 3600].append(((f, h), v))
+    out = {}
+    for hod, hours in by_hod.items():
+        classes = set().union(*(v.keys() for _, v in hours))
+        for c in classes:
+            shares = [v[c] / sum(v.values()) for _, v in hours]
+            mean = sum(shares) / len(shares)
+            var = sum((s - mean) ** 2 for s in shares) / len(shares)
+            std = math.sqrt(var) if var >= 1e-12 else 0.0
+            for ((f, h), v), s in zip(hours, shares):
+                z = (s - mean) / std if std > 0 else None
+                alert = len(hours) >= min_peers and z is not None and abs(z) >= z_threshold
+                out[(f, h, c)] = (v[c], sum(v.values()), s, mean, std, len(hours), z, alert)
+    return out
+
+
+def test_hourly_activity_alerts_match_brute_force(spark):
+    from herdline.operators import activity as act_ops
+
+    day = 1690243200  # 2023-07-25 00:00 UTC
+    rows = []
+    # Ten animals over two hours of one day: class 0 takes 90% of hour 0 and
+    # 20% of hour 5 for everyone but "sick", which lies (class 0) all of hour 5.
+    for i in range(10):
+        f = f"farm/cow {i}.CSV"
+        for t in range(day, day + 100):
+            rows.append((f, t, 0 if (t - day) < 90 + (i % 3) else 4))
+        for t in range(day + 5 * 3600, day + 5 * 3600 + 100):
+            rows.append((f, t, 0 if (t - day - 5 * 3600) < 20 else 2))
+    for t in range(day + 5 * 3600, day + 5 * 3600 + 100):
+        rows.append(("farm/sick", t, 0))
+    # Odd rows: an hour below the seconds floor, and a class (6) that every
+    # animal shows the same share of the next day (no spread, no score).
+    rows += [("farm/short", t, 3) for t in range(day + 7200, day + 7250)]
+    for i in range(4):
+        for t in range(day + 86400 + 10 * 3600, day + 86400 + 10 * 3600 + 100):
+            rows.append((f"farm/cow {i}.CSV", t, 6 if (t - day - 86400 - 10 * 3600) < 50 else 1))
+    timeline = spark.createDataFrame(rows, "file_path string, ts_sec bigint, pred_behavior bigint")
+    got = act_ops.hourly_activity_alerts(timeline, ["file_path"], "pred_behavior", None,
+                                         min_hour_seconds=60, min_peer_hours=3, z_threshold=2.5).collect()
+    want = _activity_brute_force(rows, 60, 3, 2.5)
+    assert len(got) == len(want)
+    for r in got:
+        n, hs, share, mean, std, peers, z, alert = want[(r.file_path, r.hour_start, r.pred_behavior)]
+        assert (r.n_seconds, r.hour_seconds, r.n_peer_hours, r.is_alert) == (n, hs, peers, alert), r
+        assert r.share == pytest.approx(share) and r.herd_mean_share == pytest.approx(mean)
+        assert r.herd_std_share == pytest.approx(std, abs=1e-9)
+        assert (r.z_score is None) == (z is None) and (z is None or r.z_score == pytest.approx(z, rel=1e-6))
+    alerts = {(r.file_path, r.pred_behavior) for r in got if r.is_alert}
+    assert ("farm/sick", 0) in alerts and ("farm/sick", 2) in alerts
+    assert not any(r.file_path == "farm/short" for r in got)
+    assert all(r.z_score is None for r in got if r.pred_behavior == 6)
+    assert {r.hour_of_day for r in got} == {0, 5, 10}
