@@ -103,10 +103,10 @@ def update_timeline(lines: DataFrame, state_dir: str, model, manifest, names: Da
 def incremental_timeline_update(spark: SparkSession, data_dir: str, until_micros: int | None = None) -> DataFrame:
     """Score field lines received since the last run and merge them into the timeline table.
 
-    Uses the stored model of these tables (trained first when none matches).
+    Uses the stored model of these tables (trained first when none is stored).
     Returns the timeline table after the run.
     """
-    model, manifest = forest_ops.load_model(spark, training.train(spark, data_dir))
+    model, manifest = forest_ops.load_model(spark, training.stored_model(spark, data_dir))
     names = checked_broadcast(class_names(spark, data_dir))
     state_dir = output_path(spark, data_dir, "incremental_timeline")
     timeline = update_timeline(field_readings(spark, data_dir), state_dir, model, manifest, names, until_micros)

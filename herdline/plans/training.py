@@ -3,8 +3,10 @@
 ``train`` builds (and writes) the labelled dataset, splits it, fits the
 forest on the training side, scores the held-out side and stores model,
 manifest and evaluation tables together. A stored run is reused by the
-evaluation and prediction jobs only when its manifest records the same
+training and evaluation jobs only when its manifest records the same
 dataset content (a row-hash digest) and the same training parameters.
+Scoring jobs take the stored model as it is (``stored_model``) and train
+only when none is stored.
 """
 
 from __future__ import annotations
@@ -57,6 +59,22 @@ def _stored_run_matches(spark, mdir, fingerprint, params) -> bool:
     )
 
 
+def stored_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the stored model of these tables, training one only when none is stored.
+
+    Scoring jobs call this instead of ``train``: checking that a stored model
+    still matches the labelled data means rebuilding that data from every raw
+    sensor line, a full pass that scoring new uploads should not pay for.
+    Retraining on changed labels is the training job's work.
+    """
+    mdir = model_dir(spark, data_dir)
+    try:
+        forest_ops.load_manifest(spark, mdir)
+    except FileNotFoundError:
+        return train(spark, data_dir)
+    return mdir
+
+
 def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams | None = None, reuse: bool = True) -> str:
     """Train, evaluate and store the classifier; returns the model folder.
 
