@@ -6,7 +6,7 @@ a whole slice of texts at once with numpy, without making Python strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,21 @@ def byte_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
+def keep_rows(docs: DataFrame, make_test: Callable[[], Callable[[list[str]], list[bool]]]) -> DataFrame:
+    """The rows of ``docs``, all columns, whose ``text`` passes; null counts as the empty text.
+
+    ``make_test`` runs once in each task and returns a function from texts to
+    whether they pass. Texts pass through in place, without a shuffle.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        test = make_test()
+        for batch in (part for whole in batches for part in byte_slices(whole, "text")):
+            yield batch.filter(pa.array(test(batch.column("text").fill_null("").to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _powers(n: int, base: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)

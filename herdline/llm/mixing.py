@@ -139,9 +139,10 @@ def mix_documents(sized: DataFrame, targets: dict, most_repeats: int = 2, seed:
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``size`` in words (null text: 0) and ``sources`` of each document, stored so that texts are read once."""
+    """``doc_id``, ``text_hash``, ``size`` in words (null text: 0) and ``sources`` of each document, stored once read."""
     size = F.coalesce(F.expr(WORD_COUNT), F.lit(0)).cast("bigint")
-    return reliable_checkpoint(docs.select("doc_id", size.alias("size"), F.array("source").alias("sources")))
+    sources = F.array("source").alias("sources")
+    return reliable_checkpoint(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), size.alias("size"), sources))
 
 
 def source_sizes(sized: DataFrame) -> dict:
@@ -150,12 +151,30 @@ def source_sizes(sized: DataFrame) -> dict:
     return {r.source: r["size"] for r in sorted(sizes.collect(), key=lambda r: (r.source is None, r.source or ""))}
 
 
+def source_targets(sizes: dict, fewest: float = 0.0) -> dict:
+    """One and a half times all words, shared among sources that weigh 5, 2 and 1 in turn, at most twice their size each."""
+    weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sizes)}
+    return shared_targets(sizes, weights, 1.5 * sum(sizes.values()), most_repeats=2, fewest=fewest)
+
+
+def repeat_to_mix(docs: DataFrame) -> DataFrame:
+    """``docs``, each row once or twice, so that the sources' words come near ``source_targets``.
+
+    No source falls below its size, so every row stays at least once.
+    """
+    sized = sized_documents(docs)
+    mixed = mix_documents(sized, source_targets(source_sizes(sized), fewest=1.0))
+    mixed = mixed.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.max("copies").alias("copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    repeated = docs.join(mixed, same).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select([docs[c] for c in docs.columns])
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document in a mix of one and a half times the corpus, sources weighing 5, 2, 1 in turn."""
     sized = sized_documents(read_table(spark, data_dir, "documents"))
     sizes = source_sizes(sized)
-    weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sizes)}
-    targets = shared_targets(sizes, weights, 1.5 * sum(sizes.values()), most_repeats=2)
+    targets = source_targets(sizes)
     mixed = mix_documents(sized, targets).withColumn("source", F.col("sources")[0])
     rows = [(source, sizes[source], float(targets[source])) for source in sizes]
     facts = spark.createDataFrame(rows, "name string, source_size bigint, target double")

@@ -37,6 +37,44 @@ def place_cells(loads: np.ndarray, n_shards: int) -> np.ndarray:
     return placed
 
 
+def _measured(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with the columns that decide on a row's shard, all starting with an underscore."""
+    text = text_column(docs)
+    return docs.withColumns({
+        "_id": F.col(id_col), "_size": (F.octet_length(text) + 8).cast("bigint"), "_text_key": F.xxhash64(text),
+        "_tokens": F.coalesce(F.expr(WORD_COUNT), F.lit(0)),
+    })
+
+
+_LOADS = [F.sum("_size"), F.sum("_tokens"), F.count(F.lit(1))]
+
+
+def _in_cells(rows: DataFrame, large: DataFrame, n_shards: int) -> DataFrame:
+    """``_measured`` rows with their ``_cell`` and ``_piece``; ``large`` has the groups that get several cells."""
+    rows = rows.join(F.broadcast(large), "_text_key", "left")
+    common = F.pmod("_text_key", F.lit(n_shards * CELLS_PER_SHARD))
+    cell = F.when(F.col("_pieces").isNull(), common).otherwise(F.col("_text_key"))
+    piece = F.coalesce(F.pmod(F.xxhash64("_id"), F.col("_pieces")), F.lit(-1))
+    return rows.withColumns({"_cell": cell, "_piece": piece})
+
+
+def _plan(rows: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
+    """The large groups of ``_measured`` rows, and shard and first slot of each cell."""
+    spark = rows.sparkSession
+    total = [max(1, x or 0) for x in rows.agg(*_LOADS).first()]
+    loads = rows.groupBy("_text_key").agg(*(x.alias(c) for x, c in zip(_LOADS, "btn", strict=True)))
+    part = F.greatest(*(F.col(c) * n_shards / F.lit(float(x)) for c, x in zip("btn", total, strict=True)))
+    # At most three times n_shards / LARGEST_PART groups are that large.
+    large = reliable_checkpoint(loads.select("_text_key", F.ceil(part / LARGEST_PART).alias("_pieces")).where("_pieces > 1"))
+    sums = _in_cells(rows, large, n_shards).groupBy("_cell", "_piece").agg(*_LOADS).orderBy("_cell", "_piece").collect()
+    placed = place_cells(np.array([r[2:] for r in sums], float).reshape(-1, 3), n_shards)
+    filled, plan = [0] * n_shards, []
+    for (cell, piece, _, _, n), shard in zip(sums, placed.tolist(), strict=True):
+        plan.append((cell, piece, shard, filled[shard]))
+        filled[shard] += n
+    return large, spark.createDataFrame(plan, "_cell bigint, _piece bigint, shard int, _first_slot bigint")
+
+
 def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: ``id_col``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
@@ -45,38 +83,21 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> Dat
     shard unless they hold more than a sixteenth of one. Repeated rows get slots
     of their own; other columns are ignored.
     """
-    spark = docs.sparkSession
-    text = text_column(docs)
-    rows = docs.select(
-        F.col(id_col).alias("id"), (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("crc"),
-        F.coalesce(F.expr(WORD_COUNT), F.lit(0)).alias("tokens"), F.xxhash64(text).alias("text_key"),
-    )
+    rows = _measured(docs.select(id_col, "text"), id_col).withColumn("_crc", F.crc32(text_column(docs))).drop("text", id_col)
     rows = reliable_checkpoint(rows)
-    loads = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")]
-    total = rows.agg(*loads).first()
-    if not total.n:
-        return rows.select(F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot"))
-    part = F.greatest(*(F.col(c) * n_shards / F.lit(float(max(1, total[c]))) for c in ("bytes", "tokens", "n")))
-    pieces = F.ceil(part / LARGEST_PART)
-    # At most three times n_shards / LARGEST_PART groups are that large.
-    large = rows.groupBy("text_key").agg(*loads).select("text_key", pieces.alias("pieces")).where("pieces > 1")
-    rows = rows.join(F.broadcast(large), "text_key", "left")
-    cells = n_shards * CELLS_PER_SHARD
-    piece = F.pmod(F.xxhash64("id"), F.col("pieces"))
-    rows = rows.withColumn("cell", F.when(F.col("pieces").isNull(), F.pmod("text_key", F.lit(cells))).otherwise(F.col("text_key")))
-    rows = rows.withColumn("piece", F.coalesce(piece, F.lit(-1)))
-
-    sums = rows.groupBy("cell", "piece").agg(*loads).orderBy("cell", "piece").collect()
-    placed = place_cells(np.array([[r.bytes, r.tokens, r.n] for r in sums], float), n_shards)
-    filled, plan = [0] * n_shards, []
-    for r, shard in zip(sums, placed.tolist(), strict=True):
-        plan.append((r.cell, r.piece, shard, filled[shard]))
-        filled[shard] += r.n
-    plan = F.broadcast(spark.createDataFrame(plan, "cell bigint, piece bigint, shard int, first_slot bigint"))
-    in_cell = F.row_number().over(Window.partitionBy("cell", "piece").orderBy("id", "text_key"))
-    numbered = rows.withColumn("in_cell", in_cell).join(plan, ["cell", "piece"])
-    slot = (F.col("first_slot") + F.col("in_cell") - 1).alias("slot")
-    return numbered.select(F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), "shard", slot)
+    large, plan = _plan(rows, n_shards)
+    in_cell = F.row_number().over(Window.partitionBy("_cell", "_piece").orderBy("_id", "_text_key"))
+    numbered = _in_cells(rows, large, n_shards).withColumn("_in_cell", in_cell).join(F.broadcast(plan), ["_cell", "_piece"])
+    slot = (F.col("_first_slot") + F.col("_in_cell") - 1).alias("slot")
+    return numbered.select(F.col("_id").alias(id_col), F.col("_size").alias("size"), F.col("_crc").alias("text_crc32"), "shard", slot)
+
+
+def with_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> DataFrame:
+    """``docs``, all columns, with the ``shard`` of ``assign_shards``. Texts stay in place, without a shuffle."""
+    measured = _measured(docs, id_col)
+    large, plan = _plan(reliable_checkpoint(measured.select("_id", "_size", "_text_key", "_tokens")), n_shards)
+    placed = _in_cells(measured, large, n_shards).join(F.broadcast(plan), ["_cell", "_piece"])
+    return placed.select(*(F.col(c) for c in docs.columns if c != "shard"), "shard")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
