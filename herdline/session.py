@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = configured_checkpoint_dir(spark)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
@@ -60,26 +61,42 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The value of ``spark.checkpoint.dir``, the same in every session that sets it."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+
+
 def output_root(spark: SparkSession) -> str:
+    """Folder of stored models, tables and state, which later sessions with the same settings find again.
+
+    Spark gives each session a checkpoint folder of its own, so the root lies
+    beside those. Only a session without either setting keeps its output there.
+    """
     explicit = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    return base + "/herdline"
+    return (configured_checkpoint_dir(spark) or checkpoint_dir(spark)).rstrip("/") + "/herdline"
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder for output ``name`` of the jobs run over the tables in ``data_dir``.
 
     Outputs of different input folders never overwrite each other: the folder
-    name carries a short digest of the input path.
+    name carries a short digest of the input path. Addresses such as
+    ``hdfs://...`` are taken as they are, plain paths from the working directory.
     """
     clean = data_dir.rstrip("/")
-    digest = hashlib.sha1(os.path.abspath(clean).encode("utf-8")).hexdigest()[:10]
+    address = clean if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", clean) else os.path.abspath(clean)
+    digest = hashlib.sha1(address.encode("utf-8")).hexdigest()[:10]
     slug = re.sub(r"[^A-Za-z0-9._-]+", "_", os.path.basename(clean) or "data")
     return f"{output_root(spark)}/{slug}-{digest}/{name}"
 
 
+def new_output_path(spark: SparkSession, name: str) -> str:
+    """A folder for output ``name`` that no other run uses."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
