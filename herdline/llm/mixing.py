@@ -164,10 +164,10 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     """
     sized = sized_documents(docs)
     mixed = mix_documents(sized, source_targets(source_sizes(sized), fewest=1.0))
-    mixed = mixed.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.max("copies").alias("copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    repeated = docs.join(mixed, same).withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return repeated.select([docs[c] for c in docs.columns])
+    row = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
+    mixed = mixed.groupBy(*row).agg(F.max("copies").alias("_copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(mixed, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ residual capacity is highest.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdline.llm.arrow_text import text_column
@@ -46,7 +46,8 @@ def _measured(docs: DataFrame, id_col: str) -> DataFrame:
     })
 
 
-_LOADS = [F.sum("_size"), F.sum("_tokens"), F.count(F.lit(1))]
+def _loads() -> list[Column]:
+    return [F.sum("_size").alias("bytes"), F.sum("_tokens").alias("tokens"), F.count(F.lit(1)).alias("n")]
 
 
 def _in_cells(rows: DataFrame, large: DataFrame, n_shards: int) -> DataFrame:
@@ -61,12 +62,12 @@ def _in_cells(rows: DataFrame, large: DataFrame, n_shards: int) -> DataFrame:
 def _plan(rows: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
     """The large groups of ``_measured`` rows, and shard and first slot of each cell."""
     spark = rows.sparkSession
-    total = [max(1, x or 0) for x in rows.agg(*_LOADS).first()]
-    loads = rows.groupBy("_text_key").agg(*(x.alias(c) for x, c in zip(_LOADS, "btn", strict=True)))
-    part = F.greatest(*(F.col(c) * n_shards / F.lit(float(x)) for c, x in zip("btn", total, strict=True)))
+    total = [max(1, x or 0) for x in rows.agg(*_loads()).first()]
+    loads = rows.groupBy("_text_key").agg(*_loads())
+    part = F.greatest(*(F.col(c) * n_shards / F.lit(float(x)) for c, x in zip(["bytes", "tokens", "n"], total, strict=True)))
     # At most three times n_shards / LARGEST_PART groups are that large.
     large = reliable_checkpoint(loads.select("_text_key", F.ceil(part / LARGEST_PART).alias("_pieces")).where("_pieces > 1"))
-    sums = _in_cells(rows, large, n_shards).groupBy("_cell", "_piece").agg(*_LOADS).orderBy("_cell", "_piece").collect()
+    sums = _in_cells(rows, large, n_shards).groupBy("_cell", "_piece").agg(*_loads()).orderBy("_cell", "_piece").collect()
     placed = place_cells(np.array([r[2:] for r in sums], float).reshape(-1, 3), n_shards)
     filled, plan = [0] * n_shards, []
     for (cell, piece, _, _, n), shard in zip(sums, placed.tolist(), strict=True):
@@ -93,11 +94,12 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> Dat
 
 
 def with_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> DataFrame:
-    """``docs``, all columns, with the ``shard`` of ``assign_shards``. Texts stay in place, without a shuffle."""
-    measured = _measured(docs, id_col)
+    """``docs``, all columns, with the ``shard`` of ``assign_shards`` in place of any it has. Texts stay in place, without a shuffle."""
+    others = [c for c in docs.columns if c != "shard"]
+    measured = _measured(docs.select(others), id_col)
     large, plan = _plan(reliable_checkpoint(measured.select("_id", "_size", "_text_key", "_tokens")), n_shards)
     placed = _in_cells(measured, large, n_shards).join(F.broadcast(plan), ["_cell", "_piece"])
-    return placed.select(*(F.col(c) for c in docs.columns if c != "shard"), "shard")
+    return placed.select(*others, "shard")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

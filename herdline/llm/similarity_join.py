@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from herdline.llm.arrow_text import byte_slices, mix, shingle_hashes, text_column, word_hashes
 from herdline.llm.components import connected_components
+from herdline.operators.joins import checked_broadcast
 from herdline.session import reliable_checkpoint
 from herdline.sources.tables import read_table
 
@@ -210,6 +211,7 @@ def similarity_groups(
 
     # The n-grams of all members, as bytes.
     wanted = families.select("member").distinct().join(named, "member").select(F.col("member").alias("id"), "text_hash")
+    wanted = checked_broadcast(wanted)
     texts = source.join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
 
     def gram_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,10 +256,13 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
     Similar means linked as in ``similarity_groups``. Rows without an ID stay.
     """
     groups = similarity_groups(docs, words, percent)
-    gone = groups.where("doc_id <> component_id").select("doc_id", "text_hash").distinct()
+    row = ["doc_id", "text_hash"]
+    times = groups.where("doc_id IS NOT NULL").groupBy(row).agg(F.count(F.lit(1)).alias("n"), F.first("component_id").alias("component_id"))
+    # Only documents that go or are repeated are looked up, so the others' texts need not move.
+    special = checked_broadcast(times.where("doc_id <> component_id OR n > 1").select(*row, (F.col("doc_id") == F.col("component_id")).alias("stays")))
     rows = docs.withColumn("text_hash", F.xxhash64(text_column(docs)))
-    kept = rows.where("doc_id IS NOT NULL").join(gone, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"])
-    return kept.unionByName(rows.where("doc_id IS NULL")).select(docs.columns)
+    once = rows.join(special.where("stays"), row, "left_semi").dropDuplicates(row)
+    return rows.join(special, row, "left_anti").unionByName(once).select(docs.columns)
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
