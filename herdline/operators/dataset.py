@@ -23,9 +23,10 @@ def readings_by_recording(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid readings of paired sensor files, keyed by cow and date.
 
     ``catalog`` should already be a checked broadcast (see ``checked_broadcast``).
-    A sensor file paired with two label files (``C3`` and ``C03``) feeds both.
+    A sensor file of two recordings (cows ``C3`` and ``C03``) feeds both, but
+    each only once, however many label files a recording has.
     """
-    pairs = catalog.select(F.col("sensor_file").alias("file_path"), "cow_id", F.col("date_code").alias("_rec_date"))
+    pairs = catalog.select(F.col("sensor_file").alias("file_path"), "cow_id", F.col("date_code").alias("_rec_date")).distinct()
     return readings.join(pairs, "file_path", "inner").drop("date_code").withColumnRenamed("_rec_date", "date_code")
 
 

@@ -36,6 +36,10 @@ class ForestParams:
     # Memory for the split statistics of one pass; more nodes per pass means
     # fewer passes over the training rows for deep trees.
     max_memory_mb: int = 1024
+    # Trees grow with the rows they are fitted to and are built on the driver, so
+    # about this many training rows are used, drawn from each class by a seeded
+    # hash of the row key. Held-out rows are all scored.
+    max_fit_rows: int = 500_000
 
 
 @dataclass
@@ -57,12 +61,13 @@ class Manifest:
     n_test: int
     dataset_fingerprint: str
     forest_dir: str
+    max_fit_rows: int | None = None
 
     SCHEMA = (
         "cows array<string>, dates array<string>, include_mag boolean, feature_columns array<string>, "
         "classes_seen array<bigint>, n_estimators bigint, test_size double, seed bigint, accuracy double, "
         "macro_f1 double, max_depth bigint, n_train bigint, n_test bigint, dataset_fingerprint string, "
-        "forest_dir string"
+        "forest_dir string, max_fit_rows bigint"
     )
 
     def row(self) -> tuple:
@@ -72,6 +77,7 @@ class Manifest:
             None if self.accuracy is None else float(self.accuracy),
             None if self.macro_f1 is None else float(self.macro_f1),
             int(self.max_depth), int(self.n_train), int(self.n_test), self.dataset_fingerprint, self.forest_dir,
+            self.max_fit_rows,
         )
 
 
@@ -86,6 +92,22 @@ def class_of_prediction(classes: list, prediction: str = "prediction") -> F.Colu
     return F.element_at(arr, F.col(prediction).cast("int") + 1)
 
 
+def rows_to_fit(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """All of ``train``, or about ``max_rows`` of it, in proportion to its classes.
+
+    No class falls under a hundredth of ``max_rows``, or all that it has. The draw depends on the
+    seed and the row keys only.
+    """
+    counts = {r.behavior: r["count"] for r in train.groupBy("behavior").count().collect()}
+    total = sum(counts.values())
+    if total <= max_rows:
+        return train
+    shares = {c: min(1.0, max(max_rows / total, max_rows / 100 / n)) for c, n in counts.items()}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("behavior")]
+    place = F.pmod(F.xxhash64(F.lit(seed + 1), *KEY), F.lit(1_000_000_007))
+    return train.where(place < share * 1_000_000_007)
+
+
 def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params: ForestParams,
                weight_col: str = "weight") -> PipelineModel:
     """Fit the assembler and forest on ``train`` (features, ``behavior`` and ``weight_col``).
@@ -98,6 +120,7 @@ def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params:
     its lineage short if an executor is lost.
     """
     checkpoint_dir(train.sparkSession)
+    train = rows_to_fit(train, params.max_fit_rows, params.seed)
     n_parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = (
         train.select(*KEY, *feature_cols, class_index(classes).alias("label"), F.col(weight_col).alias("weight"))
@@ -174,6 +197,12 @@ def load_manifest(spark: SparkSession, model_dir: str) -> Manifest:
     return Manifest(**{k: r[k] for k in r})
 
 
+def forest_without_manifest(spark: SparkSession, model_dir: str) -> bool:
+    """Whether ``model_dir`` holds a forest; to be asked once the manifest is found missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{model_dir}/forest-*")
+    return len(folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []) > 0
+
+
 def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, Manifest]:
     """The stored forest and its manifest; ``FileNotFoundError`` if either is missing."""
     manifest = load_manifest(spark, model_dir)

@@ -106,7 +106,7 @@ def most_active_seconds(features: DataFrame, k: int = 10) -> DataFrame:
 
 
 def collar_orientation(readings: DataFrame) -> DataFrame:
-    """Unit mean gravity vector of each file and its angle to the herd's, in degrees."""
+    """Unit mean gravity vector of each file and its angle to the herd's, in degrees; NULL for a dead collar."""
     sums = readings.groupBy(*SENSOR_FILE).agg(
         F.sum("accel_x_mps2").alias("_sx"),
         F.sum("accel_y_mps2").alias("_sy"),
@@ -119,8 +119,9 @@ def collar_orientation(readings: DataFrame) -> DataFrame:
     ux, uy, uz = (hx / hn, hy / hn, hz / hn) if hn > 0 else (float("nan"),) * 3
     mx, my, mz = (F.col(c) / F.col("_n") for c in ("_sx", "_sy", "_sz"))
     norm = F.sqrt(mx * mx + my * my + mz * mz)
-    gx, gy, gz = mx / norm, my / norm, mz / norm
-    cos = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), gx * F.lit(ux) + gy * F.lit(uy) + gz * F.lit(uz)))
+    gx, gy, gz = (F.try_divide(m, norm) for m in (mx, my, mz))
+    product = gx * F.lit(ux) + gy * F.lit(uy) + gz * F.lit(uz)
+    cos = F.when(product.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product)))
     return sums.select(
         *SENSOR_FILE,
         gx.alias("gx"), gy.alias("gy"), gz.alias("gz"),

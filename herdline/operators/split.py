@@ -28,15 +28,19 @@ def split_quotas(dataset: DataFrame, test_share: float = 0.2, label: str = "beha
 
     n_test = ceil(test_share * n) overall; class c gets floor(n_train * n_c / n)
     training rows, and the seats left go one each to the largest remainders
-    (ties to the lower class ID). Runs on one row per class.
+    (ties to the lower class ID).
     """
-    counts = dataset.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
+    return quotas_of_counts(dataset.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows")), test_share, label)
+
+
+def quotas_of_counts(counts: DataFrame, test_share: float = 0.2, label: str = "behavior") -> DataFrame:
+    """``split_quotas`` from one row per class (``label``, ``n_rows``); products of counts are exact decimals."""
     everything = Window.partitionBy()
     n = F.sum("n_rows").over(everything)
     base = counts.select(label, "n_rows", n.alias("_n"))
     base = base.withColumn("_n_train_all", F.col("_n") - F.ceil(F.lit(test_share) * F.col("_n")).cast("bigint"))
-    base = base.withColumn("_floor", F.floor(F.col("_n_train_all") * F.col("n_rows") / F.col("_n")).cast("bigint"))
-    base = base.withColumn("_rem", F.col("_n_train_all") * F.col("n_rows") - F.col("_floor") * F.col("_n"))
+    base = base.withColumn("_product", F.expr("CAST(_n_train_all AS DECIMAL(19, 0)) * CAST(n_rows AS DECIMAL(19, 0))"))
+    base = base.withColumns({"_floor": F.expr("_product div _n"), "_rem": F.expr("_product % _n")})
     base = base.withColumn("_left", F.col("_n_train_all") - F.sum("_floor").over(everything))
     order = Window.orderBy(F.col("_rem").desc(), F.col(label).asc())
     base = base.withColumn("_seat", F.row_number().over(order))

@@ -11,8 +11,6 @@ only when none is stored.
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +53,7 @@ def _stored_run_matches(spark, mdir, fingerprint, params) -> bool:
         and m.n_estimators == params.n_estimators
         and m.max_depth == params.max_depth
         and m.seed == params.seed
+        and m.max_fit_rows == params.max_fit_rows
         and abs(m.test_size - params.test_size) < 1e-12
     )
 
@@ -65,12 +64,15 @@ def stored_model(spark: SparkSession, data_dir: str) -> str:
     Scoring jobs call this instead of ``train``: checking that a stored model
     still matches the labelled data means rebuilding that data from every raw
     sensor line, a full pass that scoring new uploads should not pay for.
-    Retraining on changed labels is the training job's work.
+    Retraining on changed labels is the training job's work. A forest without its
+    manifest raises ``FileNotFoundError``.
     """
     mdir = model_dir(spark, data_dir)
     try:
         forest_ops.load_manifest(spark, mdir)
     except FileNotFoundError:
+        if forest_ops.forest_without_manifest(spark, mdir):
+            raise
         return train(spark, data_dir)
     return mdir
 
@@ -129,7 +131,9 @@ def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams |
         n_test=int(n["te"]),
         dataset_fingerprint=fingerprint,
         forest_dir="forest-" + fingerprint.replace("-", "_"),
+        max_fit_rows=params.max_fit_rows,
     )
+    write_table(forest_ops.score(model, dataset.select(*KEY, *features), classes).select(*KEY, "predicted"), f"{mdir}/scores_before_saving")
     forest_ops.save_model(spark, model, manifest, mdir)
     return mdir
 
@@ -146,22 +150,22 @@ def train_behavior_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on the held-out seconds."""
-    return spark.read.parquet(f"{train(spark, data_dir)}/evaluation_report")
+    return spark.read.parquet(f"{stored_model(spark, data_dir)}/evaluation_report")
 
 
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out confusion counts by real class IDs, zero cells included."""
-    return spark.read.parquet(f"{train(spark, data_dir)}/confusion_matrix")
+    return spark.read.parquet(f"{stored_model(spark, data_dir)}/confusion_matrix")
 
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs ranked by impurity-based importance."""
-    return spark.read.parquet(f"{train(spark, data_dir)}/feature_importance")
+    return spark.read.parquet(f"{stored_model(spark, data_dir)}/feature_importance")
 
 
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest stored with the model."""
-    m = forest_ops.load_manifest(spark, train(spark, data_dir))
+    m = forest_ops.load_manifest(spark, stored_model(spark, data_dir))
     return spark.createDataFrame(
         [(
             list(m.cows), list(m.dates), bool(m.include_mag), list(m.feature_columns),
@@ -175,16 +179,12 @@ def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the dataset with the model in memory, save and reload it, score again and compare."""
-    mdir = train(spark, data_dir)
+    """Every labelled second as scored by the model in memory, before it was saved, and by the stored one."""
+    mdir = stored_model(spark, data_dir)
     model, manifest = forest_ops.load_model(spark, mdir)
-    dataset = spark.read.parquet(output_path(spark, data_dir, "labelled_dataset"))
-    rows = dataset.select(*KEY, *manifest.feature_columns)
-    before = forest_ops.score(model, rows, manifest.classes_seen, "pred_before").select(*KEY, "pred_before")
-    copy_dir = f"{mdir}/roundtrip"
-    forest_ops.save_model(spark, model, dataclasses.replace(manifest, forest_dir="forest"), copy_dir)
-    reloaded, reloaded_manifest = forest_ops.load_model(spark, copy_dir)
-    after = forest_ops.score(reloaded, rows, reloaded_manifest.classes_seen, "pred_after").select(*KEY, "pred_after")
+    before = spark.read.parquet(f"{mdir}/scores_before_saving").withColumnRenamed("predicted", "pred_before")
+    rows = spark.read.parquet(f"{mdir}/split").select(*KEY, *manifest.feature_columns)
+    after = forest_ops.score(model, rows, manifest.classes_seen, "pred_after").select(*KEY, "pred_after")
     joined = before.join(after, KEY, "full_outer")
     return joined.withColumn("same", F.coalesce(F.col("pred_before") == F.col("pred_after"), F.lit(False)))
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdline.functions import parse_number, tag_for_cow
+from herdline.operators import dataset as ds_ops
 from herdline.operators import features as feat_ops
 from herdline.operators import labels as label_ops
 from herdline.operators import metrics as metric_ops
+from herdline.operators import quality as quality_ops
 from herdline.operators import readings as reading_ops
 from herdline.operators import split as split_ops
 from herdline.operators import timeline as tl_ops
@@ -146,6 +148,39 @@ def test_split_quotas_and_weights(spark):
     assert sorted(sides.collect()) == sorted(again.collect())
 
 
+def test_split_quotas_of_billions_are_exact(spark):
+    counts = {0: 5_000_000_001, 1: 3_333_333_333, 2: 7}
+    quotas = split_ops.quotas_of_counts(spark.createDataFrame(list(counts.items()), "behavior bigint, n_rows bigint"))
+    n = sum(counts.values())
+    n_train = n - math.ceil(0.2 * n)
+    share = {c: divmod(n_train * m, n) for c, m in counts.items()}
+    left = n_train - sum(s for s, _ in share.values())
+    more = sorted(share, key=lambda c: (-share[c][1], c))[:left]
+    assert {r.behavior: r.n_train for r in quotas.collect()} == {c: share[c][0] + (c in more) for c in counts}
+
+
+def test_two_label_files_of_one_recording_do_not_double_its_readings(spark):
+    readings = spark.createDataFrame([("s.csv", "0725", 5, 1.0)] * 3, "file_path string, date_code string, ts_sec bigint, x double")
+    catalog = spark.createDataFrame(
+        [("s.csv", "C01", "0725", "C01_0725.csv"), ("s.csv", "C01", "0725", "c01_0725.csv"), ("s.csv", "C1", "0725", "C1_0725.csv")],
+        "sensor_file string, cow_id string, date_code string, label_file string",
+    )
+    rows = ds_ops.readings_by_recording(readings, catalog).groupBy("cow_id").count().collect()
+    assert {r.cow_id: r["count"] for r in rows} == {"C01": 3, "C1": 3}
+
+
+def test_dead_collar_has_no_orientation(spark):
+    rows = [("dead", "T1", "0725", 0.0, 0.0, 0.0), ("live", "T2", "0725", 0.0, 0.0, 9.8)]
+    readings = spark.createDataFrame(rows, "file_path string, tag_id string, date_code string, accel_x_mps2 double, accel_y_mps2 double, accel_z_mps2 double")
+    got = {r.tag_id: (r.gz, r.angle_deg) for r in quality_ops.collar_orientation(readings).collect()}
+    assert got["T1"] == (None, None) and got["T2"] == (1.0, 0.0)
+
+
+def test_number_cell_with_line_break_is_missing(spark):
+    cells = spark.createDataFrame([("12",), ("12\n",), ("12\r\n",)], "cell string")
+    assert [r.v for r in cells.select(parse_number("cell").alias("v")).collect()] == [12.0, None, None]
+
+
 def test_trainability_guards(spark):
     one_class = spark.createDataFrame([(0, 5)], "behavior bigint, n_rows bigint")
     with pytest.raises(ValueError):
@@ -271,22 +306,23 @@ def _activity_brute_force(rows, min_hour_seconds, min_peers, z_threshold):
     per_hour = defaultdict(Counter)
     for f, t, c in rows:
         per_hour[(f, t - t % 3600)][c] += 1
-    kept = {k: v for k, v in per_hour.items() if sum(v.values()) >= min_hour_seconds}
     by_hod = defaultdict(list)
-    for (f, h), v in kept.items():
+    for (f, h), v in per_hour.items():
         by_hod[(h % 86400) // 3600].append(((f, h), v))
     out = {}
     for hod, hours in by_hod.items():
         classes = set().union(*(v.keys() for _, v in hours))
         for c in classes:
             shares = [v[c] / sum(v.values()) for _, v in hours]
-            mean = sum(shares) / len(shares)
-            var = sum((s - mean) ** 2 for s in shares) / len(shares)
+            norm = [s for s, (_, v) in zip(shares, hours) if sum(v.values()) >= min_hour_seconds]
+            mean = sum(norm) / len(norm) if norm else None
+            var = sum((s - mean) ** 2 for s in norm) / len(norm) if norm else 0
             std = math.sqrt(var) if var >= 1e-12 else 0.0
             for ((f, h), v), s in zip(hours, shares):
                 z = (s - mean) / std if std > 0 else None
-                alert = len(hours) >= min_peers and z is not None and abs(z) >= z_threshold
-                out[(f, h, c)] = (v[c], sum(v.values()), s, mean, std, len(hours), z, alert)
+                enough = sum(v.values()) >= min_hour_seconds
+                alert = enough and len(norm) >= min_peers and z is not None and abs(z) >= z_threshold
+                out[(f, h, c)] = (v[c], sum(v.values()), s, mean, std, len(norm), z, alert)
     return out
 
 
@@ -324,6 +360,6 @@ def test_hourly_activity_alerts_match_brute_force(spark):
         assert (r.z_score is None) == (z is None) and (z is None or r.z_score == pytest.approx(z, rel=1e-6))
     alerts = {(r.file_path, r.pred_behavior) for r in got if r.is_alert}
     assert ("farm/sick", 0) in alerts and ("farm/sick", 2) in alerts
-    assert not any(r.file_path == "farm/short" for r in got)
+    assert [(r.enough_seconds, r.enough_peers, r.z_score) for r in got if r.file_path == "farm/short"] == [(False, False, None)]
     assert all(r.z_score is None for r in got if r.pred_behavior == 6)
-    assert {r.hour_of_day for r in got} == {0, 5, 10}
+    assert {r.hour_of_day for r in got} == {0, 2, 5, 10}
