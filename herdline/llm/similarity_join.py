@@ -36,6 +36,8 @@ BLOCK = 256
 FRAGMENT = 8192
 #: Set keys that a task remembers, to pass over copies.
 REMEMBERED_SETS = 1_000_000
+#: Pairs of similar sets that a task gathers to drop repeated ones.
+WAITING_PAIRS = 500_000
 #: How many more orders a set with too many empty fragments is cut in.
 RECUTS = 4
 
@@ -124,14 +126,59 @@ def _candidates(words: int, percent: int) -> Callable:
     return candidates
 
 
-def _repeated_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by fragment, those next to one with the same fragment, and the first and last of each batch."""
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by fragment and set: each set with the first one that has the same fragment.
+
+    Runs at the edge of a batch may go on in another one. Their sets come with
+    the fragment instead, for the first one to be found among all batches.
+    """
+    names, waiting = ["fragment", "family", "member"], np.zeros((0, 2), np.int64)
     for batch in batches:
-        if batch.num_rows:
-            fragment = batch.column("fragment").to_numpy()
-            same = fragment[1:] == fragment[:-1]
-            edge = np.ones(1, bool)
-            yield batch.filter(pa.array(np.append(edge, same) | np.append(same, edge)))
+        if not batch.num_rows:
+            continue
+        fragment, member = (batch.column(c).to_numpy() for c in ("fragment", "set_key"))
+        starts = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
+        run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(fragment))))
+        edge = (run == 0) | (run == run[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(fragment[edge]), pa.nulls(edge.sum(), pa.int64()), pa.array(member[edge])], names)
+        family = member[starts][run]
+        inside = ~edge & (family != member)
+        waiting = np.concatenate([waiting, np.column_stack([family[inside], member[inside]])])
+        if len(waiting) > WAITING_PAIRS:
+            waiting = np.unique(waiting, axis=0)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(waiting), pa.int64()), *map(pa.array, waiting.T.copy())], names)
+            waiting = waiting[:0]
+    waiting = np.unique(waiting, axis=0)
+    yield pa.RecordBatch.from_arrays([pa.nulls(len(waiting), pa.int64()), *map(pa.array, waiting.T.copy())], names)
+
+
+def slot_sums(grams: np.ndarray) -> np.ndarray:
+    """A byte for each of at least as many fragments as there are n-grams: the sum of their hashes in it.
+
+    The number of fragments is a power of two, so adding neighbours gives the
+    sums of half as many. Two sets differ in at least as many n-grams as bytes.
+    """
+    bits = max(1, len(grams) - 1).bit_length()
+    place = (grams >> np.uint64(64 - bits)).astype(np.int64)
+    return (np.bincount(place, (mix(grams) & np.uint64(255)).astype(np.float64), 1 << bits).astype(np.int64) & 255).astype(np.uint8)
+
+
+def _may_be_linked(percent: int) -> Callable:
+    def may_be_linked(family: pa.Table) -> pa.Table:
+        """The members that differ from another one in few enough bytes of their sums."""
+        slots = [np.frombuffer(x, np.uint8) for x in family.column("slots").to_pylist()]
+        fewest = min(map(len, slots))
+        slots = np.array([x.reshape(fewest, -1).sum(axis=1, dtype=np.uint8) for x in slots])
+        sizes = family.column("n_shingles").to_numpy()
+        kept = np.zeros(len(slots), bool)
+        for i in range(len(slots) - 1):
+            differences = (slots[i + 1 :] != slots[i]).sum(axis=1)
+            near = (100 + percent) * differences <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
+            kept[i + 1 :] |= near
+            kept[i] |= near.any()
+        return family.select(["family", "member"]).filter(pa.array(kept))
+
+    return may_be_linked
 
 
 def overlaps(sets: list[np.ndarray], asks: np.ndarray) -> np.ndarray:
@@ -197,41 +244,60 @@ def similarity_groups(
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     sets = source.mapInArrow(_describe(words), "id bigint, text_hash bigint, n_shingles bigint, set_key bigint")
     sets = reliable_checkpoint(sets)
-    # Equal sets are one member from here on, named by the least ID.
+    # Equal sets are one member from here on, known by their key.
     named = sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_key").agg(
-        F.min("id").alias("member"), F.min_by("text_hash", "id").alias("text_hash")
+        F.min("id").alias("id"), F.min_by("text_hash", "id").alias("text_hash")
     )
 
-    keys = source.select("text").mapInArrow(_candidates(words, percent), "fragment bigint, set_key bigint")
+    keys = source.where("id IS NOT NULL").select("text").mapInArrow(_candidates(words, percent), "fragment bigint, set_key bigint")
     keys = keys.repartitionByRange("fragment", "set_key").sortWithinPartitions("fragment", "set_key")
-    shared = keys.mapInArrow(_repeated_fragments, keys.schema).join(named, "set_key").select("fragment", "member").distinct()
-    shared = reliable_checkpoint(shared)
-    first = shared.groupBy("fragment").agg(F.min("member").alias("family"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    families = reliable_checkpoint(shared.join(first, "fragment").select("family", "member").distinct())
+    found = reliable_checkpoint(keys.mapInArrow(_families, "fragment bigint, family bigint, member bigint"))
+    edges = found.where("fragment IS NOT NULL").select("fragment", "member")
+    firsts = edges.groupBy("fragment").agg(F.min("member").alias("family"), F.max("member").alias("last")).where("family < last")
+    pairs = found.where("fragment IS NULL").select("family", "member").unionByName(edges.join(firsts, "fragment").select("family", "member"))
+    families = pairs.unionByName(pairs.select("family", F.col("family").alias("member"))).distinct()
+    families = reliable_checkpoint(families)
+
+    def texts_of(members: DataFrame) -> DataFrame:
+        wanted = members.select(F.col("member").alias("set_key")).distinct().join(named, "set_key")
+        return source.join(checked_broadcast(wanted.select("id", "text_hash", F.col("set_key").alias("member"))), ["id", "text_hash"])
 
-    # The n-grams of all members, as bytes.
-    wanted = families.select("member").distinct().join(named, "member").select(F.col("member").alias("id"), "text_hash")
-    wanted = checked_broadcast(wanted)
-    texts = source.join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"])
+    def in_blocks(families: DataFrame) -> DataFrame:
+        return families.join(families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "family")
 
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text")):
+            found = [(len(g), slot_sums(g).tobytes()) for g in _gram_sets(batch.column("text"), words)]
+            columns = [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("member"), *columns], ["member", "n_shingles", "slots"])
+
+    # Texts with a passage in common may share a fragment by chance. A byte for each n-gram rules most of them out.
+    sized = reliable_checkpoint(in_blocks(families))
+    slots = texts_of(families).select("member", "text").mapInArrow(sums, "member bigint, n_shingles bigint, slots binary")
+    slots = slots.dropDuplicates(["member"]).join(checked_broadcast(sized.where("blocks = 1")), "member")
+    small = slots.groupBy("family").applyInArrow(_may_be_linked(percent), "family bigint, member bigint")
+    families = reliable_checkpoint(small.unionByName(sized.where("blocks > 1").select("family", "member")))
+
+    # The n-grams of the members that are left, as bytes.
     def gram_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in byte_slices(whole, "text")):
             grams = pa.array([g.tobytes() for g in _gram_sets(batch.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), grams], ["member", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("member"), grams], ["member", "grams"])
 
-    grams = reliable_checkpoint(texts.select("id", "text").mapInArrow(gram_bytes, "member bigint, grams binary"))
+    grams = texts_of(families).dropDuplicates(["member"]).select("member", "text")
+    grams = reliable_checkpoint(grams.mapInArrow(gram_bytes, "member bigint, grams binary"))
 
-    sized = families.join(families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "family")
+    sized = in_blocks(families)
     block = F.pmod(F.xxhash64("member"), F.col("blocks"))
     is_first = F.col("member") == F.col("family")
     all_blocks = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     schema = "family bigint, member bigint, root bigint"
 
     once = sized.select("family", "member", "blocks", F.explode(F.when(is_first, all_blocks).otherwise(F.array(block))).alias("block"))
-    once = once.join(grams, "member").withColumn("asks", F.lit(False))
-    found = reliable_checkpoint(once.groupBy("family", "block").applyInArrow(_compare(percent), schema))
+    once = grams.join(checked_broadcast(once), "member").withColumn("asks", F.lit(False))
+    compared = reliable_checkpoint(once.groupBy("family", "block").applyInArrow(_compare(percent), schema))
 
-    apart = found.where("root <> family").select("family", "member").distinct().join(sized.where("blocks > 1"), ["family", "member"])
+    apart = compared.where("root <> family").select("family", "member").distinct().join(sized.where("blocks > 1"), ["family", "member"])
     asking = apart.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("asking"))
     askers = apart.join(asking, "family").select(
         "family", "member", F.pmod(F.xxhash64("member"), F.col("asking")).alias("row"), F.explode(all_blocks).alias("block"), F.lit(True).alias("asks")
@@ -240,13 +306,14 @@ def similarity_groups(
         "family", "member", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("asking") - 1)).alias("row"), block.alias("block"), F.lit(False).alias("asks")
     )
     rest = askers.unionByName(asked).groupBy("family", "member", "row", "block").agg(F.max("asks").alias("asks"))
-    later = rest.join(grams, "member").groupBy("family", "row", "block").applyInArrow(_compare(percent), schema)
-
-    links = found.unionByName(later).where("member <> root").select(F.col("member").alias("a"), F.col("root").alias("b"))
-    components = connected_components(links).select(F.col("node").alias("member"), "component")
-    named = named.join(components, "member", "left").select("set_key", F.coalesce("component", "member").alias("component"))
-    rows = sets.join(named, "set_key", "left")
-    linked = F.when(F.col("n_shingles") > 0, F.col("component"))
+    later = grams.join(checked_broadcast(rest), "member").groupBy("family", "row", "block").applyInArrow(_compare(percent), schema)
+
+    links = compared.unionByName(later).where("member <> root").select(F.col("member").alias("a"), F.col("root").alias("b"))
+    components = connected_components(links).select(F.col("node").alias("set_key"), "component")
+    named = named.join(components, "set_key", "left").select("set_key", "id", F.coalesce("component", "set_key").alias("component"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    rows = sets.join(named.join(least, "component").select("set_key", "component_id"), "set_key", "left")
+    linked = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     return rows.select(F.col("id").alias(id_col), "text_hash", "n_shingles", F.coalesce(linked, "id").alias("component_id"))
 
 

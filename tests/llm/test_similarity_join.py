@@ -38,7 +38,8 @@ def _expected(texts, words, percent):
 
 def test_groups_equal_brute_force(spark, monkeypatch):
     texts = _near_copies(random.Random(1)) + odd_texts() + odd_texts()
-    for words, percent in ((3, 90), (5, 80)):
+    for words, percent, block in ((3, 90, 256), (5, 80, 3)):  # the second case splits its families
+        monkeypatch.setattr(similarity_join, "BLOCK", block)
         sets, components = _expected(texts, words, percent)
         got = similarity_join.similarity_groups(documents(spark, texts), words, percent).collect()
         assert len(got) == len(texts)
