@@ -51,36 +51,36 @@ def quarantine_field_lines(dedup: DataFrame) -> DataFrame:
     return quarantine_lines(dedup, ["line_no"]).select("file_path", "line_no", "reason", "raw_value")
 
 
-def late_beyond_watermark(dedup: DataFrame, delay_s: int = 3600, blocks: int | None = None) -> DataFrame:
+def late_beyond_watermark(dedup: DataFrame, delay_s: int = 3600, block_lines: int = 65_536) -> DataFrame:
     """Lines arriving after a ``delay_s`` event-time watermark passed their second.
 
     Lines with a valid timestamp are taken in arrival order (``first_received_at``,
     then ``file_path``, then ``line_no``); a line's watermark is the largest
     second among strictly earlier lines minus ``delay_s``.
 
-    The order is global, so the scan is blocked by range partitioning: each
-    range partition is one contiguous, similarly sized slice of the order; a
-    window inside it gives running maxima, and a table with one row per slice
-    carries the maximum of all earlier slices.
+    The order is global, so the running maximum has three levels, all of them cut
+    by the values themselves: blocks of ``block_lines`` line numbers of one file
+    and arrival time, the blocks of an hour of arrivals, and the hours.
     """
-    order = ["first_received_at", "file_path", "line_no"]
     ts = floor_seconds(parse_number("timestamp"))
-    valid = dedup.select(*order, ts.alias("ts_sec")).where(F.col("ts_sec").isNotNull())
-    n = blocks or int(dedup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = valid.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-    w = Window.partitionBy("_slice").orderBy(*order)
-    local = sliced.select(
-        "*",
-        F.max("ts_sec").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_local"),
-        F.max("ts_sec").over(Window.partitionBy("_slice")).alias("_slice_max"),
-    )
-    per_slice = local.groupBy("_slice").agg(F.max("_slice_max").alias("_slice_max"))
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_slice.select("_slice", F.max("_slice_max").over(before).alias("_carry"))
-    # One row per slice: the table is as small as the slice count chosen above.
-    joined = local.join(F.broadcast(carry), "_slice", "left")
+    block = ["first_received_at", "file_path", "_block"]
+    valid = dedup.select("first_received_at", "file_path", "line_no", ts.alias("ts_sec")).where(F.col("ts_sec").isNotNull())
+    valid = valid.withColumn("_block", F.floor(F.col("line_no") / block_lines))
+
+    def earlier(partition: list[str], order: list[str]):
+        return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    hour = F.floor(F.unix_micros("first_received_at") / 3_600_000_000).alias("_hour")
+    blocks = valid.groupBy(*block).agg(F.max("ts_sec").alias("_max")).select("*", hour)
+    hours = blocks.groupBy("_hour").agg(F.max("_max").alias("_hour_max"))
+    # One row for each hour of arrivals.
+    hours = hours.select("_hour", F.max("_hour_max").over(earlier([], ["_hour"])).alias("_before_hour"))
+    blocks = blocks.withColumn("_in_hour", F.max("_max").over(earlier(["_hour"], block))).join(hours, "_hour")
+    blocks = blocks.select(*block, F.greatest("_in_hour", "_before_hour").alias("_carry"))
+
+    local = valid.withColumn("_local", F.max("ts_sec").over(earlier(block, ["line_no"])))
     watermark = (F.greatest("_local", "_carry") - F.lit(delay_s)).alias("watermark_sec")
-    scored = joined.select("file_path", "line_no", "first_received_at", "ts_sec", watermark)
+    scored = local.join(blocks, block).select("file_path", "line_no", "first_received_at", "ts_sec", watermark)
     return scored.where(F.col("ts_sec") < F.col("watermark_sec"))
 
 
