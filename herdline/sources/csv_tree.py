@@ -11,15 +11,15 @@ are resolved per file: each file's header is read once, files are grouped by
 header, each group is read with its own column names, and the groups are
 unioned by name. Absent columns are NULL, as in the line tables.
 
-Line order: ``reading_id`` / ``label_id`` come from ``monotonically_increasing_id``
-taken on the scan, before any shuffle. Within a file they ascend in line order
-(splits of one file keep their offset order), which the first-label-wins rule
-relies on. File paths are relative to the root, as in the tables.
+Line IDs: ``reading_id`` / ``label_id`` join a hash of the file's path with the
+line's place in the file. They ascend in line order, which the first-label-wins
+rule relies on, and stay the same when other files are added. File paths are
+relative to the root, as in the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdline.functions.paths import LABEL_FOLDER, SENSOR_FOLDER
@@ -27,6 +27,22 @@ from herdline.functions.paths import LABEL_FOLDER, SENSOR_FOLDER
 SENSOR_COLUMNS = ["timestamp", "accel_x_mps2", "accel_y_mps2", "accel_z_mps2", "mag_x_uT", "mag_y_uT", "mag_z_uT"]
 LABEL_COLUMNS = ["timestamp", "behavior"]
 
+#: Bits of a line ID that hold the line's place in its file: 16 million lines, or 19 days at 10 Hz.
+LINE_BITS = 24
+
+
+def _file_number(path_col: str = "file_path") -> F.Column:
+    """A positive number for a file, from its path alone."""
+    return F.shiftrightunsigned(F.xxhash64(path_col), LINE_BITS + 1)
+
+
+def _with_line_ids(lines: DataFrame, id_col: str) -> DataFrame:
+    """``lines`` with ``id_col`` in place of ``_start`` and ``_order``, which give the order within a file."""
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("_start", "_order"))
+    too_long = F.raise_error(F.concat(F.lit("too many lines in "), "file_path")).cast("bigint")
+    line_id = F.when(place < 1 << LINE_BITS, F.shiftleft(_file_number(), LINE_BITS) + place).otherwise(too_long)
+    return lines.select(line_id.alias(id_col), *[c for c in lines.columns if c not in ("_start", "_order")])
+
 
 def _relative(root: str) -> F.Column:
     """``_metadata.file_path`` made relative to ``root`` (URL escapes such as %20 undone)."""
@@ -75,6 +91,9 @@ def _read_lines(spark: SparkSession, root: str, folder: str, name_glob: str, wan
                 required: list[str]) -> DataFrame:
     files = list_files(spark, root, folder, name_glob)
     base = f"{root.rstrip('/')}/"
+    shared = files.groupBy(_file_number().alias("n")).agg(F.collect_list("file_path").alias("files")).where(F.size("files") > 1).first()
+    if shared:
+        raise ValueError(f"rename one of these files, their paths have the same hash: {shared.files}")
     paths = [base + r["file_path"] for r in files.where(F.col("length") > 0).collect()]
     out = None
     if paths:
@@ -86,15 +105,16 @@ def _read_lines(spark: SparkSession, root: str, folder: str, name_glob: str, wan
             schema = ", ".join(f"`{n}` string" for n in names)
             part = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(group)
             part = part.select(
-                F.monotonically_increasing_id().alias(id_col),
+                F.col("_metadata.file_block_start").alias("_start"),
+                F.monotonically_increasing_id().alias("_order"),
                 _relative(root).alias("file_path"),
                 *[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in wanted],
             )
             out = part if out is None else out.unionByName(part)
     if out is None:
         schema = ", ".join([f"{id_col} bigint", "file_path string"] + [f"{c} string" for c in wanted])
-        out = spark.createDataFrame([], schema)
-    return out
+        return spark.createDataFrame([], schema)
+    return _with_line_ids(out, id_col)
 
 
 def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -56,6 +56,18 @@ def test_labels_first_line_and_pairing(spark, tree):
     assert sorted(r.cow_id for r in catalog.collect()) == ["C01", "C02"]
 
 
+def test_line_ids_are_unique_and_stay_when_files_are_added(spark):
+    root = tempfile.mkdtemp(prefix="herdline-ids-")
+    header = "timestamp,accel_x_mps2,accel_y_mps2,accel_z_mps2"
+    _write(root, "main_data/immu/T02/T02_0725.csv", header + "\n1,1,1,1\n2,1,1,1\n3,1,1,1\n")
+    before = {(r.file_path, r.timestamp): r.reading_id for r in read_sensor_tree(spark, root).collect()}
+    _write(root, "main_data/immu/T01/T01_0725.csv", "accel_z_mps2,timestamp,accel_y_mps2,accel_x_mps2\n1,1,1,1\n1,2,1,1\n")
+    _write(root, "main_data/immu/T03/T03_0725.csv", header + "\n1,1,1,1\n")
+    after = {(r.file_path, r.timestamp): r.reading_id for r in read_sensor_tree(spark, root).collect()}
+    assert len(set(after.values())) == 6 and before.items() <= after.items()
+    assert [before[k] for k in sorted(before)] == sorted(before.values())
+
+
 def test_missing_required_column_is_named(spark):
     root = tempfile.mkdtemp(prefix="herdline-bad-")
     _write(root, "main_data/immu/T09/T09_0725.csv", "timestamp,accel_x_mps2,accel_y_mps2\n1,1,1\n")
