@@ -59,6 +59,16 @@ def orphan_recordings(sensor_files: DataFrame, label_files: DataFrame, catalog:
     return sensor_orphans.unionByName(label_orphans)
 
 
+def select_recordings(catalog: DataFrame, cows: list[str], dates: list[str]) -> DataFrame:
+    """Catalogue rows of the listed cows and date codes.
+
+    Letter case of cows and white space around entries don't matter; the rest
+    is exact (``C3`` is not ``C03``, ``0731_b`` is not ``0731``).
+    """
+    wanted_cows, wanted_dates = {c.strip().upper() for c in cows}, {d.strip() for d in dates}
+    return catalog.where(F.upper("cow_id").isin(*wanted_cows) & F.col("date_code").isin(*wanted_dates))
+
+
 def first_recording(catalog: DataFrame, cow: str, date_code: str) -> DataFrame:
     """Catalogue row of one cow and date (first label file in text order), if any."""
     return (

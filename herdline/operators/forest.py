@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -152,10 +153,13 @@ def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params:
         prepared.unpersist()
 
 
-def score(model: PipelineModel, rows: DataFrame, classes: list, out: str = "predicted") -> DataFrame:
-    """``rows`` plus ``out``, the predicted class ID (probabilities are dropped)."""
+def score(
+    model: PipelineModel, rows: DataFrame, classes: list, out: str = "predicted", certainty: str | None = None
+) -> DataFrame:
+    """``rows`` plus ``out``, the predicted class ID, and if named ``certainty``, the probability of that class."""
     scored = model.transform(rows)
-    return scored.select(*rows.columns, class_of_prediction(classes).cast("bigint").alias(out))
+    extra = [F.array_max(vector_to_array("probability")).alias(certainty)] if certainty else []
+    return scored.select(*rows.columns, class_of_prediction(classes).cast("bigint").alias(out), *extra)
 
 
 def feature_importance(model: PipelineModel, feature_cols: list[str], spark: SparkSession) -> DataFrame:

@@ -40,7 +40,7 @@ from herdline.operators.joins import checked_broadcast, file_line_counts
 from herdline.plans import training
 from herdline.session import output_path
 from herdline.sources import behavior_labels, class_names, field_readings, imu_readings
-from herdline.streaming.field_state import apply_batch, read_state_table
+from herdline.streaming.field_state import apply_batch, overwrite_partitions, read_state_table
 
 TIMELINE_SCHEMA = "file_path string, ts_sec bigint, pred_behavior bigint, pred_behavior_name string"
 DATASET_KEY = ["cow_id", "date_code", "ts_sec"]
@@ -58,10 +58,6 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
 def _last_committed(spark: SparkSession, state_dir: str) -> dict | None:
     progress = _read_or_none(spark, f"{state_dir}/progress")
     if progress is None:
@@ -72,7 +68,7 @@ def _last_committed(spark: SparkSession, state_dir: str) -> dict | None:
 
 def _commit(spark: SparkSession, state_dir: str, run: int, high_water: int | None) -> None:
     row = spark.createDataFrame([(run, high_water)], "run bigint, high_water bigint")
-    _dynamic_overwrite(row.withColumn("run_part", F.col("run")), f"{state_dir}/progress", ["run_part"])
+    overwrite_partitions(row.withColumn("run_part", F.col("run")), f"{state_dir}/progress", ["run_part"])
 
 
 def update_timeline(lines: DataFrame, state_dir: str, model, manifest, names: DataFrame | None,
@@ -84,16 +80,21 @@ def update_timeline(lines: DataFrame, state_dir: str, model, manifest, names: Da
     """
     spark = lines.sparkSession
     last = _last_committed(spark, state_dir)
+    run = last["run"] + 1 if last else 1
     new = lines
     if last is not None and last["high_water"] is not None:
-        new = new.where(F.col("received_at") > F.timestamp_micros(F.lit(last["high_water"])))
+        # The last run may have seen only a part of the delivery that arrived at its high-water mark.
+        mark = F.timestamp_micros(F.lit(last["high_water"]))
+        stored = spark.read.parquet(f"{state_dir}/lines").where((F.col("received_at") == mark) & (F.col("batch") < run))
+        rest = lines.where(F.col("received_at") == mark).join(stored, ["file_path", "line_no"], "left_anti")
+        new = lines.where(F.col("received_at") > mark).unionByName(rest.select(lines.columns))
     if until_micros is not None:
         new = new.where(F.col("received_at") <= F.timestamp_micros(F.lit(until_micros)))
     top = new.agg(F.max(F.unix_micros("received_at")).alias("m")).first()["m"]
     if top is not None:
         batch = new.where(F.col("received_at") <= F.timestamp_micros(F.lit(top)))
-        apply_batch(batch, state_dir, top, model, manifest, names)
-        _commit(spark, state_dir, (last["run"] + 1) if last else 1, top)
+        apply_batch(batch, state_dir, run, model, manifest, names)
+        _commit(spark, state_dir, run, top)
     timeline = _read_or_none(spark, f"{state_dir}/timeline")
     if timeline is None:
         return spark.createDataFrame([], TIMELINE_SCHEMA)
@@ -158,13 +159,13 @@ def upsert_labelled_dataset(imu_lines: DataFrame, label_lines: DataFrame, state_
 
     new_imu = unseen(imu_lines, imu_store, "reading_id").withColumn("spart", _sensor_part())
     new_lab = unseen(label_lines, lab_store, "label_id").withColumn("lpart", _label_part())
-    _dynamic_overwrite(new_imu.withColumn("run", F.lit(run).cast("bigint")), imu_store, ["spart", "run"])
-    _dynamic_overwrite(new_lab.withColumn("run", F.lit(run).cast("bigint")), lab_store, ["lpart", "run"])
+    overwrite_partitions(new_imu.withColumn("run", F.lit(run).cast("bigint")), imu_store, ["spart", "run"])
+    overwrite_partitions(new_lab.withColumn("run", F.lit(run).cast("bigint")), lab_store, ["lpart", "run"])
     imu_all = spark.read.parquet(imu_store).where(F.col("run") <= run)
     lab_all = spark.read.parquet(lab_store).where(F.col("run") <= run)
 
     catalog_now = recording_catalog(file_line_counts(imu_all), file_line_counts(lab_all))
-    _dynamic_overwrite(catalog_now.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/catalog", ["run"])
+    overwrite_partitions(catalog_now.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/catalog", ["run"])
     catalog = checked_broadcast(spark.read.parquet(f"{state_dir}/catalog").where(F.col("run") == run).drop("run"))
     previous = _read_or_none(spark, f"{state_dir}/catalog")
     prev_run = last["run"] if last else None
@@ -193,37 +194,27 @@ def upsert_labelled_dataset(imu_lines: DataFrame, label_lines: DataFrame, state_
         .select(F.concat_ws(".", "cow_id", "date_code", F.element_at(F.split("spart", r"\."), -1)).alias("dpart"))
     )
     affected = label_parts.unionByName(sensor_parts).unionByName(paired_label_parts).unionByName(paired_sensor_parts)
-    dparts = sorted(r["dpart"] for r in affected.distinct().collect())
-
-    if dparts:
-        wanted = spark.createDataFrame([(p,) for p in dparts], "dpart string")
-        rec_hours = wanted.select(
-            "dpart",
-            F.element_at(F.split("dpart", r"\."), -1).alias("_h"),
-        )
-        sparts = [
-            r["spart"]
-            for r in rec_hours.join(
-                catalog.select("cow_id", "tag_id", "date_code").withColumn("dpart_prefix", F.concat_ws(".", "cow_id", "date_code")),
-                F.col("dpart") == F.concat_ws(".", F.col("dpart_prefix"), F.col("_h")),
-                "inner",
-            )
-            .select(F.concat_ws(".", "tag_id", "date_code", "_h").alias("spart"))
-            .distinct()
-            .collect()
-        ]
-        readings = reading_ops.clean_readings(imu_all.where(F.col("spart").isin(sparts)).drop("spart", "run"))
-        labels = label_ops.clean_labels(lab_all.where(F.col("lpart").isin(dparts)).drop("lpart", "run"))
+    # One row for each touched hour of a recording. With a filter, Spark prunes the stored partitions by this table.
+    touched = checked_broadcast(affected.distinct()).where("dpart <> ''")
+
+    if not touched.isEmpty():
+        prefix = F.concat_ws(".", "cow_id", "date_code")
+        hours = touched.select(F.regexp_replace("dpart", r"\.[^.]*$", "").alias("recording"), F.regexp_extract("dpart", r"[^.]*$", 0).alias("_h"))
+        sensor_hours = hours.join(catalog.withColumn("recording", prefix), "recording")
+        sensor_hours = checked_broadcast(sensor_hours.select(F.concat_ws(".", "tag_id", "date_code", "_h").alias("spart")).distinct())
+        sensor_hours = sensor_hours.where("spart <> ''")
+        readings = reading_ops.clean_readings(imu_all.join(sensor_hours, "spart", "left_semi").drop("spart", "run"))
+        labels = label_ops.clean_labels(lab_all.join(touched.select(F.col("dpart").alias("lpart")), "lpart", "left_semi").drop("lpart", "run"))
         rows = ds_ops.labelled_dataset(readings, labels, catalog, include_mag=True)
         rows = rows.withColumn("dpart", _recording_part(F.col("cow_id"), F.col("date_code"), F.col("ts_sec")))
-        _dynamic_overwrite(rows, f"{state_dir}/dataset", ["dpart"])
+        overwrite_partitions(rows, f"{state_dir}/dataset", ["dpart"])
 
     quarantine = reading_ops.quarantine_lines(new_imu.drop("spart"), ["reading_id"])
-    _dynamic_overwrite(quarantine.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/quarantine_readings", ["run"])
+    overwrite_partitions(quarantine.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/quarantine_readings", ["run"])
     touched_labels = new_lab.select("lpart").distinct()
     kept = label_ops.clean_labels(lab_all.join(touched_labels, "lpart", "left_semi").drop("lpart", "run"))
     bad_labels = label_ops.quarantine_bad_labels(new_lab.drop("lpart"), kept)
-    _dynamic_overwrite(bad_labels.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/quarantine_labels", ["run"])
+    overwrite_partitions(bad_labels.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/quarantine_labels", ["run"])
     _commit(spark, state_dir, run, None)
 
     table = _read_or_none(spark, f"{state_dir}/dataset")

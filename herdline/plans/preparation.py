@@ -18,7 +18,7 @@ from herdline.operators.features import feature_columns, second_features, sample
 from herdline.plans import common
 from herdline.session import output_path
 from herdline.sources import behavior_labels, field_readings, imu_readings
-from herdline.sources.writers import write_table
+from herdline.sources.writers import read_csv, write_csv, write_table
 
 SENSOR_KEY = ["tag_id", "date_code", "ts_sec"]
 DATASET_KEY = ["cow_id", "date_code", "ts_sec"]
@@ -127,6 +127,14 @@ def build_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def labelled_dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the labelled dataset as CSV for tools outside the cluster; returns what the files hold."""
+    dataset = common.dataset(spark, data_dir)
+    path = output_path(spark, data_dir, "labelled_dataset_csv")
+    write_csv(dataset.orderBy(*DATASET_KEY), path)
+    return read_csv(spark, path, dataset.schema)
+
+
 def build_recording_dataset(
     spark: SparkSession, data_dir: str, cow: str = "C01", date_code: str = "0725", include_mag: bool = False
 ) -> DataFrame:

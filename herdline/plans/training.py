@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from herdline.operators import forest as forest_ops
 from herdline.operators import metrics as metric_ops
 from herdline.operators import split as split_ops
+from herdline.operators.catalog import select_recordings
+from herdline.operators.dataset import labelled_dataset
 from herdline.operators.features import feature_columns
 from herdline.operators.joins import checked_broadcast
 from herdline.operators.sequence import with_neighbours
 from herdline.plans import common, preparation
-from herdline.session import output_path
+from herdline.session import output_path, reliable_checkpoint
 from herdline.sources.writers import write_table
 
 KEY = ["cow_id", "date_code", "ts_sec"]
@@ -85,12 +87,49 @@ def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams |
     """
     params = params or forest_ops.ForestParams()
     dataset = preparation.build_labelled_dataset(spark, data_dir)
-    fingerprint = forest_ops.dataset_fingerprint(dataset)
     mdir = model_dir(spark, data_dir)
-    if reuse and _stored_run_matches(spark, mdir, fingerprint, params):
+    if reuse and _stored_run_matches(spark, mdir, forest_ops.dataset_fingerprint(dataset), params):
         return mdir
+    ids = common.catalog(spark, data_dir).agg(
+        F.sort_array(F.collect_set("cow_id")).alias("cows"), F.sort_array(F.collect_set("date_code")).alias("dates")
+    ).first()
+    _train_and_store(dataset, mdir, params, list(ids["cows"]), list(ids["dates"]), include_mag=True)
+    return mdir
 
-    features = feature_columns(True)
+
+def train_on_recordings(
+    spark: SparkSession,
+    data_dir: str,
+    cows: list[str],
+    dates: list[str],
+    include_mag: bool = True,
+    name: str = "selected_recordings_model",
+    params: forest_ops.ForestParams | None = None,
+) -> tuple[str, int]:
+    """As ``train``, on the listed cows and dates alone; returns the model folder and the number of recordings.
+
+    The model is stored as ``name``, beside that of ``train``. Raises
+    ``FileNotFoundError`` when no paired recording is selected.
+    """
+    recordings = checked_broadcast(select_recordings(common.catalog(spark, data_dir), cows, dates))
+    n_recordings = recordings.count()
+    if not n_recordings:
+        raise FileNotFoundError(f"no paired recording of cows {sorted(cows)} on {sorted(dates)}")
+    mdir = output_path(spark, data_dir, name)
+    rows = labelled_dataset(common.readings(spark, data_dir), common.labels(spark, data_dir), recordings, include_mag)
+    write_table(rows, f"{mdir}/dataset")
+    dataset = spark.read.parquet(f"{mdir}/dataset")
+    _train_and_store(dataset, mdir, params or forest_ops.ForestParams(), list(cows), list(dates), include_mag)
+    return mdir, n_recordings
+
+
+def _train_and_store(
+    dataset: DataFrame, mdir: str, params: forest_ops.ForestParams, cows: list[str], dates: list[str], include_mag: bool
+) -> None:
+    """Split ``dataset``, fit and evaluate the forest, and store everything in ``mdir``."""
+    spark = dataset.sparkSession
+    fingerprint = forest_ops.dataset_fingerprint(dataset)
+    features = feature_columns(include_mag)
     quotas = split_ops.split_quotas(dataset, params.test_size)
     classes = split_ops.check_trainable(quotas)
     write_table(split_ops.stratified_split(dataset, quotas, params.seed), f"{mdir}/split")
@@ -110,15 +149,11 @@ def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams |
     write_table(forest_ops.feature_importance(model, features, spark), f"{mdir}/feature_importance")
     accuracy, macro_f1 = metric_ops.headline_scores(spark.read.parquet(f"{mdir}/evaluation_report"))
 
-    catalog = common.catalog(spark, data_dir)
-    ids = catalog.agg(
-        F.sort_array(F.collect_set("cow_id")).alias("cows"), F.sort_array(F.collect_set("date_code")).alias("dates")
-    ).first()
     n = quotas.agg(F.sum("n_train").alias("tr"), F.sum("n_test").alias("te")).first()
     manifest = forest_ops.Manifest(
-        cows=list(ids["cows"] or []),
-        dates=list(ids["dates"] or []),
-        include_mag=True,
+        cows=cows,
+        dates=dates,
+        include_mag=include_mag,
         feature_columns=features,
         classes_seen=classes,
         n_estimators=params.n_estimators,
@@ -135,7 +170,6 @@ def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams |
     )
     write_table(forest_ops.score(model, dataset.select(*KEY, *features), classes).select(*KEY, "predicted"), f"{mdir}/scores_before_saving")
     forest_ops.save_model(spark, model, manifest, mdir)
-    return mdir
 
 
 def train_behavior_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +182,23 @@ def train_behavior_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_on_selected_recordings(
+    spark: SparkSession,
+    data_dir: str,
+    cows: tuple[str, ...] = ("C01", "C02", "C03", "C04", "C05"),
+    dates: tuple[str, ...] = ("0725", "0731"),
+    include_mag: bool = False,
+) -> DataFrame:
+    """Train on chosen cows and dates, by default without magnetometer, and report held-out scores."""
+    mdir, n_recordings = train_on_recordings(spark, data_dir, list(cows), list(dates), include_mag)
+    m = forest_ops.load_manifest(spark, mdir)
+    return spark.createDataFrame(
+        [(n_recordings, m.n_train, m.n_test, len(m.feature_columns), list(m.classes_seen), m.accuracy, m.macro_f1)],
+        "n_recordings bigint, n_train bigint, n_test bigint, n_features bigint, classes array<bigint>, "
+        "accuracy double, macro_f1 double",
+    )
+
+
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on the held-out seconds."""
     return spark.read.parquet(f"{stored_model(spark, data_dir)}/evaluation_report")
@@ -223,13 +274,13 @@ def _persistence_pairs(dataset: DataFrame) -> DataFrame:
 def persistence_baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of 'behaviour stays as in the previous labelled second'."""
     counts = metric_ops.confusion_counts(_persistence_pairs(common.dataset(spark, data_dir)))
-    return metric_ops.classification_report(counts)
+    return metric_ops.classification_report(reliable_checkpoint(counts))
 
 
 def persistence_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the previous-second baseline."""
     counts = metric_ops.confusion_counts(_persistence_pairs(common.dataset(spark, data_dir)))
-    return metric_ops.confusion_matrix(counts)
+    return metric_ops.confusion_matrix(reliable_checkpoint(counts))
 
 
 def _fit_and_report(spark, train_rows, test_rows, params) -> DataFrame | None:
@@ -242,13 +293,7 @@ def _fit_and_report(spark, train_rows, test_rows, params) -> DataFrame | None:
     model = forest_ops.fit_forest(_weighted(train_rows, weights), features, classes, params)
     scored = forest_ops.score(model, test_rows.select(*KEY, *features, "behavior"), classes)
     counts = metric_ops.confusion_counts(scored.select(F.col("behavior").alias("truth"), "predicted"))
-    return metric_ops.classification_report(reliable(counts))
-
-
-def reliable(df: DataFrame) -> DataFrame:
-    from herdline.session import reliable_checkpoint
-
-    return reliable_checkpoint(df)
+    return metric_ops.classification_report(reliable_checkpoint(counts))
 
 
 def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -13,6 +14,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+#: Every cell is quoted, so text keeps its line breaks and outer white space. An empty cell is empty text; a missing
+#: value, which the exported tables don't have, is the character U+0001.
+_CSV = {
+    "header": True, "escape": '"', "emptyValue": "", "nullValue": "\u0001",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV parts with a header at ``path``, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV parts, each with a header, at ``path``, replacing what was there."""
+    df.write.mode("overwrite").options(**_CSV, quoteAll=True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_csv`` wrote, with the types of ``schema``."""
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, mode="FAILFAST").csv(path)

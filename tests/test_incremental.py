@@ -47,6 +47,22 @@ def test_dataset_upsert_over_runs_with_a_crash(spark, sf01, monkeypatch):
         assert all(abs(a - b) < 1e-9 for a, b in zip(g[3:-1], w[3:-1]))
 
 
+def test_half_a_delivery_is_completed_by_the_next_run(spark, sf01):
+    model, manifest = forest_ops.load_model(spark, training.stored_model(spark, sf01))
+    lines = field_readings(spark, sf01)
+    first = lines.agg(F.min("received_at")).first()[0]
+    delivery = lines.where(F.col("received_at") == first)
+    state = tempfile.mkdtemp(prefix="herdline-half-")
+    incremental.update_timeline(delivery.where("line_no % 2 = 0"), state, model, manifest, None)
+    incremental.update_timeline(delivery, state, model, manifest, None)
+    stored = spark.read.parquet(f"{state}/lines")
+    assert stored.count() == delivery.count() and stored.select("batch").distinct().count() == 2
+    incremental.update_timeline(delivery, state, model, manifest, None)
+    assert spark.read.parquet(f"{state}/lines").count() == delivery.count()
+    folders = [file.rpartition("/")[0] for file in stored.inputFiles()]
+    assert len(folders) == len(set(folders))
+
+
 def test_timeline_update_over_runs_equals_batch_prediction(spark, sf01):
     model, manifest = forest_ops.load_model(spark, training.train(spark, sf01))
     names = class_names(spark, sf01)

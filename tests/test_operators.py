@@ -14,6 +14,7 @@ from herdline.operators import quality as quality_ops
 from herdline.operators import readings as reading_ops
 from herdline.operators import split as split_ops
 from herdline.operators import timeline as tl_ops
+from herdline.operators.field import late_beyond_watermark
 from herdline.operators.catalog import recording_catalog
 
 IMU_SCHEMA = (
@@ -169,6 +170,23 @@ def test_two_label_files_of_one_recording_do_not_double_its_readings(spark):
     assert {r.cow_id: r["count"] for r in rows} == {"C01": 3, "C1": 3}
 
 
+def test_watermark_lateness_equals_one_global_window(spark):
+    n = 40_000
+    # Made-up uploads: three files, arrival in shuffled minutes, many lines for each.
+    dedup = spark.range(n).select(
+        F.concat(F.lit("f"), F.col("id") % 3).alias("file_path"), F.col("id").alias("line_no"),
+        F.timestamp_seconds(F.floor(F.pmod(F.xxhash64("id"), F.lit(40_000)) / 600) * 600).alias("first_received_at"),
+        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(40_000)).cast("string").alias("timestamp"),
+    )
+    got = {(r.file_path, r.line_no, r.watermark_sec) for r in late_beyond_watermark(dedup, 3600, block_lines=500).collect()}
+    want, top = set(), None
+    for r in sorted(dedup.collect(), key=lambda r: (r.first_received_at, r.file_path, r.line_no)):
+        if top is not None and int(r.timestamp) < top - 3600:
+            want.add((r.file_path, r.line_no, top - 3600))
+        top = max(top or 0, int(r.timestamp))
+    assert got == want and want
+
+
 def test_dead_collar_has_no_orientation(spark):
     rows = [("dead", "T1", "0725", 0.0, 0.0, 0.0), ("live", "T2", "0725", 0.0, 0.0, 9.8)]
     readings = spark.createDataFrame(rows, "file_path string, tag_id string, date_code string, accel_x_mps2 double, accel_y_mps2 double, accel_z_mps2 double")
