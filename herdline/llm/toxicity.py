@@ -131,7 +131,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labelled`` (``id_col``, ``text``, ``toxic`` 0 or 1); rows without a label are passed over.
 
-    At most about ``max_documents`` labelled documents are read, half of them
+    The telling words are counted over all labelled documents. The voters and the
+    classifier learn from about ``max_documents`` of them at most, half of them
     toxic if there are as many, drawn by a hash of their ID. Missing a toxic document costs the classifier
     ``toxic_weight`` times as much as a false alarm. With labels of one
     kind only, or none, the general list of insults alone decides.
@@ -146,7 +147,7 @@ def fit_toxicity_model(
         (max_documents - min(sizes[1], max_documents / 2)) / sizes[0]
     )
     drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    features = informative_features(drawn, sizes[1], sizes[0], max_features)
+    features = informative_features(rows, sizes[1], sizes[0], max_features)
     features = list(dict.fromkeys([*features, *INSULTS]))
     shared = drawn.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(features)})
 

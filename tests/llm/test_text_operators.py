@@ -64,6 +64,17 @@ def test_toxicity_separates_held_out_texts(spark, odd_docs):
     assert toxicity.fit_toxicity_model(labelled.limit(0)).weights
 
 
+def test_rare_toxic_words_are_told_from_ordinary_ones_when_few_documents_are_drawn(spark):
+    # Ordinary and toxic words are made up for the test.
+    rng = random.Random(9)
+    plain = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(60)]
+    toxic = ["".join(rng.choices("rstuvw", k=4)) for _ in range(8)]
+    rows = [(i, " ".join([*rng.choices(plain, k=20), *([toxic[i // 10 % 8]] if i % 10 == 0 else [])]), int(i % 10 == 0)) for i in range(1600)]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    weights = toxicity.fit_toxicity_model(labelled, max_documents=200, max_features=8).weights
+    assert set(weights) == {*toxic, *toxicity.INSULTS}
+
+
 def test_line_dedup_equals_brute_force(spark):
     rng = random.Random(3)
     lines = [f"  Line number {i} of the pool \t" for i in range(12)] + ["short", "", "É accented line of text É", "é accented line of text é"]
