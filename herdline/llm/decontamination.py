@@ -1,20 +1,16 @@
 """Finding passages of evaluation benchmarks in documents.
 
-Every benchmark item is compared with windows of its own length. A window's
-SimHash sums up its word shingles in 64 bits, so that similar passages differ in
-few bits. The fingerprints of the items are indexed by each of eight bytes: two
-fingerprints within ``RADIUS`` bits differ by one bit at most in some byte, so
-looking up each byte and its neighbours finds every such item. The weighted
-similarity of the shingles themselves then decides.
-
-Shingles weigh the less the more items have them. Stretches of a text without any
-shingle of the benchmark can't be similar to an item and get no windows.
+Every benchmark item is compared with windows of its own length by the weighted
+similarity of their word shingles. Shingles weigh the less the more items have them.
+
+Items are looked up by their rarest shingles: so many that what is left of an item
+can't reach the least similarity. A text without any of them holds no window similar
+to the item, so the lookup misses nothing, however large the benchmark is.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,48 +20,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from herdline.llm.arrow_text import (
-    WHITE_SPACE_AND_PUNCTUATION, byte_slices, keep_rows, mix, shingle_hashes, text_column, word_hashes,
+    WHITE_SPACE_AND_PUNCTUATION, byte_slices, keep_rows, shingle_hashes, text_column, word_hashes,
 )
 from herdline.sources.tables import read_table
 
 WORDS = 5
-RADIUS = 15
 #: Benchmark text sent to the tasks at a time; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 32 << 20
 
-_BYTES = np.arange(256, dtype=np.uint8)
-_NEAR = np.array([[b] + [b ^ (1 << k) for k in range(8)] for b in range(256)], np.uint8)
-
 
 @dataclasses.dataclass(frozen=True)
 class Item:
+    """``places`` are those of its distinct shingles among all known ones, and ``times`` how often it has each."""
+
     item_id: object
-    n_words: int
-    shingles: dict[int, int]
+    places: np.ndarray
+    times: np.ndarray
     total: float
 
 
 class BenchmarkIndex:
-    """The items of a benchmark by their fingerprints."""
+    """The items of a benchmark by their rarest shingles."""
 
-    def __init__(self, item_ids: list, texts: list[str]):
+    def __init__(self, item_ids: list, texts: list[str], min_similarity: float = 0.8):
+        self.min_similarity = min_similarity
         hashes, at = word_hashes(pa.array(texts, pa.string()), WHITE_SPACE_AND_PUNCTUATION)
         runs = [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
-        rows = [(i, len(r), shingle_hashes(r, WORDS)) for i, r in zip(item_ids, runs, strict=True) if len(r) >= WORDS]
-        held = Counter(s for _, _, shingles in rows for s in set(shingles.tolist()))
-        self.known = np.array(sorted(held), np.uint64)
-        self.worth = 1 / np.array([held[s] for s in self.known.tolist()], np.float64)
-        self.items = [Item(i, n, Counter(s.tolist()), float(self.weights(s).sum())) for i, n, s in rows]
-        self.lengths = np.array([item.n_words for item in self.items], np.int64)
-        self.prints = np.zeros((len(rows), 8), np.uint8)
-        for k, (_, n, shingles) in enumerate(rows):
-            self.prints[k] = simhashes(shingles, self.weights(shingles), n)[0]
-        self.holders: list[list[int]] = [[] for _ in self.known]
-        for k, (_, _, shingles) in enumerate(rows):
-            for place in self.places(np.unique(shingles)).tolist():
-                self.holders[place].append(k)
-        # near[b][v]: the items whose byte b is v or differs from it in one bit.
-        self.near = [[np.flatnonzero(np.isin(self.prints[:, b], _NEAR[v])) for v in _BYTES] for b in range(8)]
+        rows = [(i, shingle_hashes(r, WORDS)) for i, r in zip(item_ids, runs, strict=True) if len(r) >= WORDS]
+        self.known, held = np.unique(np.concatenate([hashes[:0], *(np.unique(s) for _, s in rows)]), return_counts=True)
+        self.worth = 1 / held
+        self.items: list[Item] = []
+        self.holders: dict[int, list[int]] = {}
+        for k, (item_id, shingles) in enumerate(rows):
+            places, times = np.unique(np.searchsorted(self.known, shingles), return_counts=True)
+            weights = self.worth[places] * times
+            self.items.append(Item(item_id, places, times, float(weights.sum())))
+            rarest = np.argsort(-self.worth[places], kind="stable")
+            left = weights.sum() - np.cumsum(weights[rarest])
+            needed = np.count_nonzero(left >= min_similarity * weights.sum() - 1e-9) + 1
+            for place in places[rarest[:needed]].tolist():
+                self.holders.setdefault(place, []).append(k)
 
     def places(self, shingles: np.ndarray) -> np.ndarray:
         """Place of each shingle among the known ones, -1 for any other."""
@@ -74,75 +68,46 @@ class BenchmarkIndex:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.where(self.known[at] == shingles, at, -1)
 
-    def weights(self, shingles: np.ndarray) -> np.ndarray:
-        at = self.places(shingles)
-        return np.where(at >= 0, self.worth[at] if len(self.worth) else 1.0, 1.0)
-
-    def candidates(self, fingerprint: np.ndarray) -> np.ndarray:
-        """All items within ``RADIUS`` bits of the fingerprint."""
-        near = np.unique(np.concatenate([self.near[b][v] for b, v in enumerate(fingerprint)]))
-        return near[np.bitwise_count(self.prints[near] ^ fingerprint).sum(axis=1) <= RADIUS]
-
-    def search(self, words: np.ndarray, min_similarity: float) -> dict[int, tuple[float, int]]:
-        """Items similar to a window of the text, with the greatest similarity and where that window starts."""
-        shingles = shingle_hashes(words, WORDS) if len(words) >= WORDS else words[:0]
-        places = self.places(shingles)
-        hits = np.flatnonzero(places >= 0)
+    def search(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
+        """Items similar to a window of the text, with the greatest similarity and where the first such window starts."""
+        places = self.places(shingle_hashes(words, WORDS) if len(words) >= WORDS else words[:0])
+        shared = set(places[places >= 0].tolist())
         found: dict[int, tuple[float, int]] = {}
-        if not len(hits):
-            return found
-        weights = np.where(places >= 0, self.worth[places], 1.0)
-        by_length: dict[int, list[int]] = {}
-        for hit in hits.tolist():
-            for n in {self.items[k].n_words for k in self.holders[places[hit]]}:
-                by_length.setdefault(n, []).append(hit)
-        for n, at in by_length.items():
-            width = n - WORDS + 1
-            for start, stop in _stretches(at, width, len(shingles)):
-                prints = simhashes(shingles[start:stop], weights[start:stop], n)
-                seen: dict[bytes, np.ndarray] = {}
-                for k, fingerprint in enumerate(prints):
-                    near = seen.get(fingerprint.tobytes())
-                    if near is None:
-                        near = seen[fingerprint.tobytes()] = self.candidates(fingerprint)
-                    for i in near[self.lengths[near] == n].tolist():
-                        window = slice(start + k, min(stop, start + k + width))
-                        similarity = self._similarity(shingles[window], weights[window], self.items[i])
-                        if similarity >= min_similarity and similarity > found.get(i, (0.0, 0))[0]:
-                            found[i] = (similarity, start + k)
+        for k in sorted({k for place in shared for k in self.holders.get(place, ())}):
+            similarity, start = self._best_window(places, self.items[k])
+            if similarity >= self.min_similarity:
+                found[k] = (similarity, start)
         return found
 
-    @staticmethod
-    def _similarity(shingles: np.ndarray, weights: np.ndarray, item: Item) -> float:
-        left, common = dict(item.shingles), 0.0
-        for s, w in zip(shingles.tolist(), weights.tolist(), strict=True):
-            if left.get(s, 0) > 0:
-                left[s] -= 1
-                common += w
-        return common / max(float(weights.sum()) + item.total - common, 1e-12)
-
-
-def simhashes(shingles: np.ndarray, weights: np.ndarray, n_words: int) -> np.ndarray:
-    """Fingerprints, 8 bytes each, of all windows of ``n_words`` words; a shorter text is one window."""
-    bits = np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(shingles) + 1, 64))
-    np.cumsum((bits * 2.0 - 1) * weights[:, None], axis=0, out=sums[1:])
-    width = min(n_words - WORDS + 1, len(shingles))
-    return np.packbits(sums[width:] - sums[: len(sums) - width] > 1e-9, axis=1)
-
-
-def _stretches(hits: list[int], width: int, end: int) -> Iterator[tuple[int, int]]:
-    """Where windows that hold a hit lie; overlapping stretches are joined."""
-    start, stop = max(0, hits[0] - width + 1), hits[0] + width
-    for hit in hits[1:]:
-        if hit - width + 1 > stop:
-            yield start, min(stop, end)
-            start = hit - width + 1
-        stop = hit + width
-    yield start, min(stop, end)
-
-
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+    def _best_window(self, places: np.ndarray, item: Item) -> tuple[float, int]:
+        """Greatest similarity of ``item`` to a window of a text that shares a shingle with it, and the window's start."""
+        width = min(int(item.times.sum()), len(places))
+        which = np.minimum(np.searchsorted(item.places, places), len(item.places) - 1)
+        at = np.flatnonzero(item.places[which] == places)
+        which = which[at]
+        worth = self.worth[item.places[which]]
+        # A shingle counts in the windows that hold it, unless they hold it before as often as the item does.
+        first = at - width + 1
+        order = np.argsort(which, kind="stable")
+        earlier = np.arange(len(order)) - item.times[which[order]]
+        again = (earlier >= 0) & (which[order[earlier]] == which[order])
+        first[order[again]] = np.maximum(first[order[again]], at[order[earlier[again]]] + 1)
+        starts = np.arange(max(0, at[0] - width + 1), min(at[-1], len(places) - width) + 1)
+        by_first = np.argsort(first, kind="stable")
+        common = _sums(worth[by_first])[np.searchsorted(first[by_first], starts, "right")] - _sums(worth)[np.searchsorted(at, starts)]
+        before = _sums(np.where(places >= 0, self.worth[places], 1.0))
+        window = before[starts + width] - before[starts]
+        similarity = np.round(common / (window + item.total - common), 9)
+        best = int(np.argmax(similarity))
+        return float(similarity[best]), int(starts[best])
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sum of the values before each place, and of all."""
+    return np.concatenate([[0.0], np.cumsum(values)])
+
+
+def benchmark_blocks(benchmark: DataFrame, min_similarity: float) -> Iterator[BenchmarkIndex]:
     """Indexes of ``benchmark`` (``item_id``, ``text``), each over at most ``BLOCK_BYTES`` of text or one longer item."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text", F.octet_length("text").alias("size"))
     n_blocks = int((items.agg(F.sum("size")).first()[0] or 0) // (BLOCK_BYTES // 2)) + 1
@@ -150,7 +115,7 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     for block in range(n_blocks):
         rows = items.where(F.col("block") == block).orderBy("item_id", "text").collect()
         if rows:
-            yield BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows])
+            yield BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_similarity)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -165,7 +130,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
     facts = [StructField("similarity", DoubleType()), StructField("first_word", LongType())]
     schema = StructType([source.schema["doc_id"], benchmark.schema["item_id"], *facts])
     found = spark.createDataFrame([], schema)
-    for index in benchmark_blocks(benchmark):
+    for index in benchmark_blocks(benchmark, min_similarity):
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -175,7 +140,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
                 rows = [
                     (row, index.items[i].item_id, similarity, start)
                     for row, (a, b) in enumerate(zip(at[:-1], at[1:]))
-                    for i, (similarity, start) in index.search(words[a:b], min_similarity).items()
+                    for i, (similarity, start) in index.search(words[a:b]).items()
                 ]
                 if rows:
                     row, item_id, similarity, start = map(list, zip(*rows))
@@ -189,13 +154,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` without the rows in whose text a benchmark item is found."""
-    for index in benchmark_blocks(benchmark):
+    for index in benchmark_blocks(benchmark, min_similarity):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def make_test(shared=shared) -> Callable[[list[str]], list[bool]]:
             def clean(texts: list[str]) -> list[bool]:
                 words, at = word_hashes(pa.array(texts, pa.string()), WHITE_SPACE_AND_PUNCTUATION)
-                return [not shared.value.search(words[a:b], min_similarity) for a, b in zip(at[:-1], at[1:])]
+                return [not shared.value.search(words[a:b]) for a, b in zip(at[:-1], at[1:])]
 
             return clean
 

@@ -1,6 +1,6 @@
 import random
 
-from herdline.llm.decontamination import BenchmarkIndex, drop_contaminated, find_benchmark_passages
+from herdline.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tests.llm.texts import documents, odd_texts, prose
 
 ITEMS = "item_id bigint, text string"
@@ -35,14 +35,11 @@ def test_only_documents_with_items_go(spark):
     assert find_benchmark_passages(docs.limit(0), items).collect() == []
 
 
-def test_index_returns_every_fingerprint_within_the_radius():
-    import numpy as np
-
+def test_no_near_copy_just_above_the_limit_is_missed(spark):
     rng = random.Random(2)
-    index = BenchmarkIndex(list(range(300)), [prose(rng, 20) for _ in range(300)])
-    for item in index.prints[:20]:
-        asked = np.unpackbits(item)
-        asked[rng.sample(range(64), 15)] ^= 1
-        asked = np.packbits(asked)
-        near = np.flatnonzero(np.bitwise_count(index.prints ^ asked).sum(axis=1) <= 15)
-        assert set(index.candidates(asked)) == set(near)
+    items = [prose(rng, 50).split() for _ in range(500)]
+    texts = [" ".join([*item[:25], "changed", *item[26:]]) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], ITEMS)
+    found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(500)]
+    assert all(abs(r.similarity - 41 / 51) < 1e-6 for r in found)
