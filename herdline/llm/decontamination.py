@@ -1,7 +1,10 @@
 """Finding passages of evaluation benchmarks in documents.
 
 Every benchmark item is compared with windows of its own length by the weighted
-similarity of their word shingles. Shingles weigh the less the more items have them.
+similarity of their word shingles. A shingle weighs the less the more distinct texts
+the whole benchmark has with it. Whatever a window holds besides the item's shingles
+weighs as much as these do on average, so an item is found just as well if the
+benchmark repeats it.
 
 Items are looked up by their rarest shingles: so many that what is left of an item
 can't reach the least similarity. A text without any of them holds no window similar
@@ -31,9 +34,12 @@ BLOCK_BYTES = 32 << 20
 
 @dataclasses.dataclass(frozen=True)
 class Item:
-    """``places`` are those of its distinct shingles among all known ones, and ``times`` how often it has each."""
+    """A distinct text of the benchmark, with the IDs of all rows that have it.
 
-    item_id: object
+    ``places`` are those of its distinct shingles among all known ones, and ``times`` how often it has each.
+    """
+
+    item_ids: list
     places: np.ndarray
     times: np.ndarray
     total: float
@@ -42,19 +48,28 @@ class Item:
 class BenchmarkIndex:
     """The items of a benchmark by their rarest shingles."""
 
-    def __init__(self, item_ids: list, texts: list[str], min_similarity: float = 0.8):
+    def __init__(self, item_ids: list, texts: list[str], min_similarity: float = 0.8, held: pa.Table | None = None):
+        """``held`` has the number of distinct texts by ``shingle``, where other parts of the benchmark count too."""
         self.min_similarity = min_similarity
         hashes, at = word_hashes(pa.array(texts, pa.string()), WHITE_SPACE_AND_PUNCTUATION)
-        runs = [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
-        rows = [(i, shingle_hashes(r, WORDS)) for i, r in zip(item_ids, runs, strict=True) if len(r) >= WORDS]
-        self.known, held = np.unique(np.concatenate([hashes[:0], *(np.unique(s) for _, s in rows)]), return_counts=True)
-        self.worth = 1 / held
+        rows: dict[bytes, tuple[list, np.ndarray]] = {}
+        for item_id, a, b in zip(item_ids, at[:-1], at[1:], strict=True):
+            if b - a >= WORDS:
+                words = hashes[a:b]
+                if (key := words.tobytes()) not in rows:
+                    rows[key] = ([], shingle_hashes(words, WORDS))
+                rows[key][0].append(item_id)
+        self.known, n_texts = np.unique(np.concatenate([hashes[:0], *(np.unique(s) for _, s in rows.values())]), return_counts=True)
+        if held is not None:
+            places = self.places(held["shingle"].to_numpy().view(np.uint64))
+            n_texts[places[places >= 0]] = held["n_texts"].to_numpy()[places >= 0]
+        self.worth = 1 / n_texts
         self.items: list[Item] = []
         self.holders: dict[int, list[int]] = {}
-        for k, (item_id, shingles) in enumerate(rows):
+        for k, (ids, shingles) in enumerate(rows.values()):
             places, times = np.unique(np.searchsorted(self.known, shingles), return_counts=True)
             weights = self.worth[places] * times
-            self.items.append(Item(item_id, places, times, float(weights.sum())))
+            self.items.append(Item(ids, places, times, float(weights.sum())))
             rarest = np.argsort(-self.worth[places], kind="stable")
             left = weights.sum() - np.cumsum(weights[rarest])
             needed = np.count_nonzero(left >= min_similarity * weights.sum() - 1e-9) + 1
@@ -71,20 +86,25 @@ class BenchmarkIndex:
     def search(self, words: np.ndarray) -> dict[int, tuple[float, int]]:
         """Items similar to a window of the text, with the greatest similarity and where the first such window starts."""
         places = self.places(shingle_hashes(words, WORDS) if len(words) >= WORDS else words[:0])
-        shared = set(places[places >= 0].tolist())
+        at = np.flatnonzero(places >= 0)
+        shared = set(places[at].tolist())
         found: dict[int, tuple[float, int]] = {}
         for k in sorted({k for place in shared for k in self.holders.get(place, ())}):
-            similarity, start = self._best_window(places, self.items[k])
+            similarity, start = self._best_window(at, places[at], len(places), self.items[k])
             if similarity >= self.min_similarity:
                 found[k] = (similarity, start)
         return found
 
-    def _best_window(self, places: np.ndarray, item: Item) -> tuple[float, int]:
-        """Greatest similarity of ``item`` to a window of a text that shares a shingle with it, and the window's start."""
-        width = min(int(item.times.sum()), len(places))
+    def _best_window(self, at: np.ndarray, places: np.ndarray, n_shingles: int, item: Item) -> tuple[float, int]:
+        """Greatest similarity of ``item`` to a window of a text of ``n_shingles``, and the window's start.
+
+        The text has known shingles ``at`` these positions, some of them the item's; ``places`` says which.
+        """
+        size = int(item.times.sum())
+        width = min(size, n_shingles)
         which = np.minimum(np.searchsorted(item.places, places), len(item.places) - 1)
-        at = np.flatnonzero(item.places[which] == places)
-        which = which[at]
+        own = item.places[which] == places
+        at, which = at[own], which[own]
         worth = self.worth[item.places[which]]
         # A shingle counts in the windows that hold it, unless they hold it before as often as the item does.
         first = at - width + 1
@@ -92,11 +112,12 @@ class BenchmarkIndex:
         earlier = np.arange(len(order)) - item.times[which[order]]
         again = (earlier >= 0) & (which[order[earlier]] == which[order])
         first[order[again]] = np.maximum(first[order[again]], at[order[earlier[again]]] + 1)
-        starts = np.arange(max(0, at[0] - width + 1), min(at[-1], len(places) - width) + 1)
+        # Between these starts, the window's share of the item stays the same.
+        starts = np.unique(np.clip(np.concatenate([first, at - width + 1, at + 1]), 0, n_shingles - width))
         by_first = np.argsort(first, kind="stable")
-        common = _sums(worth[by_first])[np.searchsorted(first[by_first], starts, "right")] - _sums(worth)[np.searchsorted(at, starts)]
-        before = _sums(np.where(places >= 0, self.worth[places], 1.0))
-        window = before[starts + width] - before[starts]
+        sums, begin, end = _sums(worth), np.searchsorted(at, starts), np.searchsorted(at, starts + width)
+        common = _sums(worth[by_first])[np.searchsorted(first[by_first], starts, "right")] - sums[begin]
+        window = sums[end] - sums[begin] + (width - (end - begin)) * item.total / size
         similarity = np.round(common / (window + item.total - common), 9)
         best = int(np.argmax(similarity))
         return float(similarity[best]), int(starts[best])
@@ -107,15 +128,40 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], np.cumsum(values)])
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed words and the distinct shingles of each text."""
+    for batch in (part for whole in batches for part in byte_slices(whole, "text")):
+        hashes, at = word_hashes(batch.column("text"), WHITE_SPACE_AND_PUNCTUATION)
+        runs = [hashes[a:b] for a, b in zip(at[:-1], at[1:])]
+        shingles = [np.unique(shingle_hashes(r, WORDS)).view(np.int64) for r in runs]
+        columns = [pa.array([r.tobytes() for r in runs], pa.binary()), pa.array(shingles, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["words", "shingles"])
+
+
 def benchmark_blocks(benchmark: DataFrame, min_similarity: float) -> Iterator[BenchmarkIndex]:
-    """Indexes of ``benchmark`` (``item_id``, ``text``), each over at most ``BLOCK_BYTES`` of text or one longer item."""
+    """Indexes of ``benchmark`` (``item_id``, ``text``), each over at most ``BLOCK_BYTES`` of text or one longer item.
+
+    Shingles weigh the same in every block: the texts with them are counted over the whole benchmark.
+    """
     items = benchmark.where("text IS NOT NULL").select("item_id", "text", F.octet_length("text").alias("size"))
     n_blocks = int((items.agg(F.sum("size")).first()[0] or 0) // (BLOCK_BYTES // 2)) + 1
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        return rows.select("text").mapInArrow(_item_shingles, "words binary, shingles array<bigint>")
+
+    each = F.explode("shingles").alias("shingle")
+    held = shingles(items).dropDuplicates(["words"]).select(each).groupBy("shingle").agg(F.count(F.lit(1)).alias("n_texts"))
+    held = held.where("n_texts > 1")
+    if n_blocks > 1:
+        held.persist()
     for block in range(n_blocks):
-        rows = items.where(F.col("block") == block).orderBy("item_id", "text").collect()
+        within = items.where(F.col("block") == block)
+        rows = within.orderBy("item_id", "text").collect()
         if rows:
-            yield BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_similarity)
+            counts = held.join(shingles(within).select(each), "shingle", "left_semi").toArrow() if n_blocks > 1 else None
+            yield BenchmarkIndex([r.item_id for r in rows], [r.text for r in rows], min_similarity, counts)
+    held.unpersist()
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -138,9 +184,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
             for batch in (part for whole in batches for part in byte_slices(whole, "text")):
                 words, at = word_hashes(batch.column("text"), WHITE_SPACE_AND_PUNCTUATION)
                 rows = [
-                    (row, index.items[i].item_id, similarity, start)
+                    (row, item_id, similarity, start)
                     for row, (a, b) in enumerate(zip(at[:-1], at[1:]))
                     for i, (similarity, start) in index.search(words[a:b]).items()
+                    for item_id in index.items[i].item_ids
                 ]
                 if rows:
                     row, item_id, similarity, start = map(list, zip(*rows))

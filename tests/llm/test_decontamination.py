@@ -1,5 +1,9 @@
 import random
+from collections import Counter
 
+import pytest
+
+from herdline.llm import decontamination
 from herdline.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tests.llm.texts import documents, odd_texts, prose
 
@@ -43,3 +47,34 @@ def test_no_near_copy_just_above_the_limit_is_missed(spark):
     found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(500)]
     assert all(abs(r.similarity - 41 / 51) < 1e-6 for r in found)
+
+
+def _similarity(window: list, item: list, n_texts: Counter) -> float:
+    """Weighted share of common five-word runs, those that the item lacks weighing as its average one."""
+    has, there = Counter(item), Counter(window)
+    total = sum(1 / n_texts[s] for s in item)
+    common = sum(min(n, there[s]) / n_texts[s] for s, n in has.items())
+    return common / (sum(1 / n_texts[s] if s in has else total / len(item) for s in window) + total - common)
+
+
+@pytest.mark.parametrize("block_bytes", [32 << 20, 1000])
+def test_repeated_and_templated_items_equal_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(3)
+    template = prose(rng, 25)
+    items = [prose(rng, 60)] * 2 + [f"{template} {prose(rng, 20)}" for _ in range(4)] + [prose(rng, 12, 2) for _ in range(6)]
+    changed = [item.split() for item in items]
+    for words in changed:
+        words[len(words) // 2] = "changed"
+    texts = [f"{prose(rng, 9)} {' '.join(words)} {prose(rng, 9)}" for words in changed] + [prose(rng, 80, 2) for _ in range(20)]
+    runs = lambda text: [tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)]
+    n_texts = Counter(s for item in set(items) for s in set(runs(item)))
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(map(runs, items)):
+            windows = [_similarity(runs(text)[k : k + len(item)], item, n_texts) for k in range(len(runs(text)) - len(item) + 1)]
+            if windows and round(max(windows), 9) >= 0.8:
+                expected[d, i] = round(max(windows), 6)
+    found = find_benchmark_passages(documents(spark, texts), spark.createDataFrame([*enumerate(items)], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == expected and len(found) == len(expected)
+    assert {(0, 0), (0, 1), (1, 0), (1, 1)} <= set(expected) and len(expected) >= 10
