@@ -28,7 +28,8 @@ WORD_COUNT = r"regexp_count(text, '[^\\x20\\x09-\\x0D]+')"
 def shared_targets(sizes: dict, weights: dict, total: float, most_repeats: float, fewest: float = 0.0) -> dict:
     """Share ``total`` words by weight. No source gets over ``most_repeats`` or under ``fewest`` times its size.
 
-    What a source can't take, or needs on top, is shared anew among the others.
+    What a source can't take, or needs on top, is shared anew among the others. Of the
+    two, the side that weighs more is settled first, so that the total holds if it can.
     """
     targets, free = {}, dict(sizes)
     while free:
@@ -37,7 +38,9 @@ def shared_targets(sizes: dict, weights: dict, total: float, most_repeats: float
         wanted = {s: max(0.0, rest) * weights[s] / weight for s in free}
         over = {s: most_repeats * sizes[s] for s in free if wanted[s] > most_repeats * sizes[s]}
         under = {s: fewest * sizes[s] for s in free if wanted[s] < fewest * sizes[s]}
-        fixed = over or under
+        excess = sum(wanted[s] - most for s, most in over.items())
+        lack = sum(least - wanted[s] for s, least in under.items())
+        fixed = under if lack > excess else over
         targets.update(fixed or wanted)
         free = {s: n for s, n in free.items() if s not in fixed} if fixed else {}
     return targets

@@ -140,6 +140,13 @@ def test_flow_routes_shared_patterns_where_they_are_needed():
     assert mixing.route_words({("a",): 100.0}, {"a": 150.0}, 2) == {("a",): 150.0}
 
 
+def test_total_holds_when_a_source_stays_above_its_share():
+    sizes = {f"s{i:02}": 950.0 if i == 2 else 100.0 for i in range(20)}
+    targets = mixing.source_targets(sizes, fewest=1.0)
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values())) and targets["s02"] == 950
+    assert all(sizes[s] <= targets[s] <= 2 * sizes[s] for s in sizes)
+
+
 def test_mix_comes_near_its_targets(spark, odd_docs):
     rng = random.Random(6)
     docs = documents(spark, [prose(rng, rng.randrange(1, 80)) for _ in range(900)])
