@@ -1,10 +1,9 @@
 """Removing lines that many documents share, with built-in functions only.
 
-Each line becomes a 128-bit hash. The hashes are range-partitioned and sorted by
-hash, document and position, the latest document first, so that a line's first
-occurrence leads its run; a line of very many documents spreads over several
-partitions. What leaves the comparison isn't text but a bitmap for each document
-that marks the lines to drop, holding only the words with a bit set.
+Each line becomes a 128-bit hash. Grouping by hash finds the lines of many documents
+and the latest document with each, which keeps it; a join brings this back to the
+others. What leaves the comparison isn't text but a bitmap for each document that
+marks the lines to drop.
 """
 
 from __future__ import annotations
@@ -43,8 +42,7 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int =
     lines = lines.where(F.char_length("key") >= min_chars).select(
         F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "position", "text_hash"
     )
-    order = ["h1", "h2", F.desc("doc_id"), "position"]
-    lines = reliable_checkpoint(lines.repartitionByRange(*order).sortWithinPartitions(*order))
+    lines = reliable_checkpoint(lines)
     repeated = lines.groupBy("h1", "h2").agg(F.countDistinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
     repeated = repeated.where(F.col("docs") >= min_docs).drop("docs")
     dropped = lines.join(repeated, ["h1", "h2"]).where("doc_id <> keeper")
