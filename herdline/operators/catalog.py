@@ -63,10 +63,12 @@ def select_recordings(catalog: DataFrame, cows: list[str], dates: list[str]) ->
     """Catalogue rows of the listed cows and date codes.
 
     Letter case of cows and white space around entries don't matter; the rest
-    is exact (``C3`` is not ``C03``, ``0731_b`` is not ``0731``).
+    is exact (``C3`` is not ``C03``, ``0731_b`` is not ``0731``). An empty list
+    of cows selects all of them; an empty list of dates selects nothing.
     """
     wanted_cows, wanted_dates = {c.strip().upper() for c in cows}, {d.strip() for d in dates}
-    return catalog.where(F.upper("cow_id").isin(*wanted_cows) & F.col("date_code").isin(*wanted_dates))
+    of_cows = F.upper("cow_id").isin(*wanted_cows) if wanted_cows else F.lit(True)
+    return catalog.where(of_cows & F.col("date_code").isin(*wanted_dates))
 
 
 def first_recording(catalog: DataFrame, cow: str, date_code: str) -> DataFrame:

@@ -12,7 +12,10 @@ MLlib caps depth at 30, the closest it gets to fully grown trees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -24,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from herdline.session import checkpoint_dir
 
+T = TypeVar("T")
 KEY = ["cow_id", "date_code", "ts_sec"]
 
 
@@ -93,11 +97,12 @@ def class_of_prediction(classes: list, prediction: str = "prediction") -> F.Colu
     return F.element_at(arr, F.col(prediction).cast("int") + 1)
 
 
-def rows_to_fit(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
+def rows_to_fit(train: DataFrame, max_rows: int, seed: int, weight_col: str = "weight") -> DataFrame:
     """All of ``train``, or about ``max_rows`` of it, in proportion to its classes.
 
-    No class falls under a hundredth of ``max_rows``, or all that it has. The draw depends on the
-    seed and the row keys only.
+    No class falls under a hundredth of ``max_rows``, or all that it has. Each row that is drawn
+    also weighs for those of its class that aren't, so classes keep their total weights. The draw
+    depends on the seed and the row keys only.
     """
     counts = {r.behavior: r["count"] for r in train.groupBy("behavior").count().collect()}
     total = sum(counts.values())
@@ -106,29 +111,37 @@ def rows_to_fit(train: DataFrame, max_rows: int, seed: int) -> DataFrame:
     shares = {c: min(1.0, max(max_rows / total, max_rows / 100 / n)) for c, n in counts.items()}
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("behavior")]
     place = F.pmod(F.xxhash64(F.lit(seed + 1), *KEY), F.lit(1_000_000_007))
-    return train.where(place < share * 1_000_000_007)
+    return train.where(place < share * 1_000_000_007).withColumn(weight_col, F.col(weight_col) / share)
+
+
+def in_key_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt by their key and sorted, so that the same rows give the same forest for a given partition count."""
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_parts, *KEY).sortWithinPartitions(*KEY)
+
+
+def run_together(calls: list[Callable[[], T]], at_once: int = 3) -> list[T]:
+    """Results of ``calls``, of which ``at_once`` submit their Spark jobs at the same time."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda call: call(), calls))
 
 
 def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params: ForestParams,
-               weight_col: str = "weight") -> PipelineModel:
+               weight_col: str = "weight", cached: bool = False) -> PipelineModel:
     """Fit the assembler and forest on ``train`` (features, ``behavior`` and ``weight_col``).
 
-    The input is hash-partitioned on the row key and sorted within partitions,
-    so the same rows give the same forest for a given partition count. Rows
-    are cached for the tree-building passes and released afterwards. Node IDs
+    The input is put ``in_key_order`` and cached for the tree-building passes.
+    With ``cached`` it is taken as it is, for several forests over parts of one
+    table that the caller has ordered and cached. Node IDs
     are cached between passes, so deep trees are not shipped to the executors
     on every level, and that cache is checkpointed every ten levels, which keeps
     its lineage short if an executor is lost.
     """
     checkpoint_dir(train.sparkSession)
-    train = rows_to_fit(train, params.max_fit_rows, params.seed)
-    n_parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prepared = (
-        train.select(*KEY, *feature_cols, class_index(classes).alias("label"), F.col(weight_col).alias("weight"))
-        .repartition(n_parts, *KEY)
-        .sortWithinPartitions(*KEY)
-        .persist()
-    )
+    train = rows_to_fit(train, params.max_fit_rows, params.seed, weight_col)
+    prepared = train.select(*KEY, *feature_cols, class_index(classes).alias("label"), F.col(weight_col).alias("weight"))
+    if not cached:
+        prepared = in_key_order(prepared).persist()
     try:
         assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
         forest = RandomForestClassifier(
@@ -150,7 +163,8 @@ def fit_forest(train: DataFrame, feature_cols: list[str], classes: list, params:
         )
         return Pipeline(stages=[assembler, forest]).fit(prepared)
     finally:
-        prepared.unpersist()
+        if not cached:
+            prepared.unpersist()
 
 
 def score(
@@ -183,11 +197,9 @@ def dataset_fingerprint(dataset: DataFrame) -> str:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, manifest: Manifest, model_dir: str) -> None:
-    """Store the forest, then the manifest naming it; the manifest is written last."""
-    model.write().overwrite().save(f"{model_dir}/{manifest.forest_dir}")
-    spark.createDataFrame([manifest.row()], Manifest.SCHEMA).coalesce(1).write.mode("overwrite").json(
-        f"{model_dir}/manifest"
-    )
+    """Store the forest, then the manifest naming it, in the new folder ``model_dir``."""
+    model.save(f"{model_dir}/{manifest.forest_dir}")
+    spark.createDataFrame([manifest.row()], Manifest.SCHEMA).coalesce(1).write.json(f"{model_dir}/manifest")
 
 
 def load_manifest(spark: SparkSession, model_dir: str) -> Manifest:
@@ -201,12 +213,6 @@ def load_manifest(spark: SparkSession, model_dir: str) -> Manifest:
     return Manifest(**{k: r[k] for k in r})
 
 
-def forest_without_manifest(spark: SparkSession, model_dir: str) -> bool:
-    """Whether ``model_dir`` holds a forest; to be asked once the manifest is found missing."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{model_dir}/forest-*")
-    return len(folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []) > 0
-
-
 def load_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, Manifest]:
     """The stored forest and its manifest; ``FileNotFoundError`` if either is missing."""
     manifest = load_manifest(spark, model_dir)

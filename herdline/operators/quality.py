@@ -13,8 +13,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.functions import stem_head, stem_tail
+from herdline.functions import is_number, parse_number, stem_head, stem_tail
+from herdline.operators import readings as reading_ops
+from herdline.operators.features import second_features
 from herdline.operators.sequence import prior_max, top_k_per_group, with_neighbours
+from herdline.session import reliable_checkpoint
 
 SENSOR_FILE = ["tag_id", "date_code"]
 
@@ -137,13 +140,13 @@ DRIFT_FEATURES = {
 }
 
 
-def feature_drift(features: DataFrame, reference: DataFrame, threshold: float = 2.0) -> DataFrame:
-    """z-scores of each file's mean features against the reference dataset's moments."""
+def feature_z_scores(features: DataFrame, part: list[str], reference: DataFrame) -> DataFrame:
+    """Per ``part``, how far its mean features lie from the reference dataset's, in its standard deviations."""
     moments = reference.agg(
         *[F.avg(f).alias(f"mu_{f}") for f in DRIFT_FEATURES.values()],
         *[F.stddev_samp(f).alias(f"sd_{f}") for f in DRIFT_FEATURES.values()],
     ).first()
-    means = features.groupBy(*SENSOR_FILE).agg(*[F.avg(f).alias(f) for f in DRIFT_FEATURES.values()])
+    means = features.groupBy(*part).agg(*[F.avg(f).alias(f) for f in DRIFT_FEATURES.values()])
     zs = []
     for out, f in DRIFT_FEATURES.items():
         mu, sd = moments[f"mu_{f}"], moments[f"sd_{f}"]
@@ -151,9 +154,59 @@ def feature_drift(features: DataFrame, reference: DataFrame, threshold: float =
             zs.append(F.lit(None).cast("double").alias(out))
         else:
             zs.append(((F.col(f) - F.lit(mu)) / F.lit(sd)).alias(out))
-    scored = means.select(*SENSOR_FILE, *zs)
+    return means.select(*part, *zs)
+
+
+def feature_drift(features: DataFrame, reference: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """z-scores of each file's mean features against the reference dataset's moments."""
     drifted = F.coalesce(F.greatest(*[F.abs(F.col(c)) for c in DRIFT_FEATURES]) > threshold, F.lit(False))
-    return scored.withColumn("drifted", drifted)
+    return feature_z_scores(features, SENSOR_FILE, reference).withColumn("drifted", drifted)
+
+
+def upload_precheck(lines: DataFrame, herd: DataFrame, reference: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """The quality checklist of each uploaded file, before its behaviours are predicted.
+
+    ``lines`` are field lines, each once, with ``first_received_at``; ``herd`` the
+    valid archive readings and ``reference`` the labelled dataset that the files
+    are compared with. ``angle_deg`` lies between the mean acceleration of the file
+    and the herd's, and ``max_abs_z`` is the largest of its ``feature_z_scores``.
+    Files without valid lines stay, with null where there is nothing to measure.
+    """
+    file, axes = ["file_path"], reading_ops.ACCEL_COLUMNS
+    lines = lines.withColumn("_valid", reading_ops.valid_line())
+    received = F.unix_micros("first_received_at") / F.lit(1e6)
+    counts = lines.groupBy(*file).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(~is_number("timestamp")).alias("bad_timestamps"),
+        F.count_if("_valid").alias("n_valid"),
+        F.count_if(F.col("_valid") & (parse_number("timestamp") > received)).alias("future_timestamps"),
+        *[F.avg(F.when(F.col("_valid"), parse_number(a))).alias(a) for a in axes],
+    )
+    readings = reading_ops.clean_readings(lines, id_col="line_no")
+    # Stored once: three tables are derived from it.
+    seconds = reliable_checkpoint(second_features(readings, [*file, "ts_sec"], include_mag=False))
+    missing = F.col("next_ts_sec") - F.col("ts_sec") - 1
+    gaps = with_neighbours(seconds.select(*file, "ts_sec"), file, "ts_sec", []).groupBy(*file).agg(
+        F.count(F.lit(1)).alias("n_seconds"), F.coalesce(F.max(missing), F.lit(0)).alias("longest_gap")
+    )
+    largest = F.greatest(*[F.abs(F.col(c)) for c in DRIFT_FEATURES])
+    shifts = feature_z_scores(seconds, file, reference).select(*file, largest.alias("max_abs_z"))
+
+    mean = [x or 0.0 for x in herd.agg(*[F.avg(a) for a in axes]).first()]
+    length = math.sqrt(sum(x * x for x in mean))
+    norm = F.sqrt(sum(F.col(a) * F.col(a) for a in axes)) * length
+    cos = F.when(norm > 0, sum(F.col(a) * m for a, m in zip(axes, mean, strict=True)) / norm)
+    angle = F.when(cos.isNotNull(), F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cos)))))
+    joined = counts.join(gaps, file, "left").join(shifts, file, "left")
+    return joined.select(
+        *file, "n_lines", "bad_timestamps", "n_valid", "future_timestamps",
+        F.coalesce("n_seconds", F.lit(0)).alias("n_seconds"),
+        (F.col("n_valid") / F.col("n_seconds")).alias("mean_rate"),
+        "longest_gap",
+        angle.alias("angle_deg"),
+        "max_abs_z",
+        (F.col("max_abs_z") > threshold).alias("drifted"),
+    )
 
 
 def approx_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -107,7 +107,7 @@ def incremental_timeline_update(spark: SparkSession, data_dir: str, until_micros
     Uses the stored model of these tables (trained first when none is stored).
     Returns the timeline table after the run.
     """
-    model, manifest = forest_ops.load_model(spark, training.stored_model(spark, data_dir))
+    model, manifest = forest_ops.load_model(spark, training.ensure_model(spark, data_dir))
     names = checked_broadcast(class_names(spark, data_dir))
     state_dir = output_path(spark, data_dir, "incremental_timeline")
     timeline = update_timeline(field_readings(spark, data_dir), state_dir, model, manifest, names, until_micros)

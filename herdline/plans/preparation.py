@@ -103,7 +103,7 @@ def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training dataset of every paired recording, with its side reports.
 
-    Writes, replacing earlier output: ``labelled_dataset`` (ordered by cow_id,
+    Stores a new version of each of these: ``labelled_dataset`` (ordered by cow_id,
     date_code, ts_sec), ``quarantine_readings``, ``quarantine_labels``,
     ``rejected_sensor_files`` (files lacking required columns, which contribute
     nothing) and ``invalid_label_files`` (names without a valid cow ID, which
@@ -123,8 +123,7 @@ def build_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         reading_ops.clean_readings(imu), kept, common.broadcast_catalog(spark, data_dir), include_mag=True
     )
     path = output_path(spark, data_dir, "labelled_dataset")
-    write_table(ds.orderBy(*DATASET_KEY), path)
-    return spark.read.parquet(path)
+    return write_table(ds.orderBy(*DATASET_KEY), path)
 
 
 def labelled_dataset_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +152,7 @@ def build_recording_dataset(
     labels = label_ops.clean_labels(lab).select("ts_sec", "behavior")
     ds = feats.join(labels, "ts_sec", "inner").select("ts_sec", *feature_columns(include_mag), "behavior")
     path = output_path(spark, data_dir, f"recording_dataset_{row['cow_id']}_{row['date_code']}")
-    write_table(ds.orderBy("ts_sec").coalesce(1), path)
-    return spark.read.parquet(path).orderBy("ts_sec")
+    return write_table(ds.orderBy("ts_sec").coalesce(1), path).orderBy("ts_sec")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

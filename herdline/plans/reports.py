@@ -170,3 +170,9 @@ def late_arrivals_beyond_watermark(spark: SparkSession, data_dir: str) -> DataFr
 def quarantine_bad_field_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded field lines that cannot be scored, with the reason."""
     return field_ops.quarantine_field_lines(field_ops.deduplicated_lines(field_readings(spark, data_dir)))
+
+
+def field_file_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timestamps, sampling, gaps, collar orientation and domain shift of every uploaded file."""
+    lines = field_ops.field_lines(field_readings(spark, data_dir))
+    return q_ops.upload_precheck(lines, common.readings(spark, data_dir), common.dataset(spark, data_dir))

@@ -5,12 +5,16 @@ forest on the training side, scores the held-out side and stores model,
 manifest and evaluation tables together. A stored run is reused by the
 training and evaluation jobs only when its manifest records the same
 dataset content (a row-hash digest) and the same training parameters.
-Scoring jobs take the stored model as it is (``stored_model``) and train
-only when none is stored.
+Scoring jobs take the stored model as it is (``stored_model``).
+
+Each run has a folder of its own, which ``stored_model`` finds once everything
+in it is written.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,33 +28,36 @@ from herdline.operators.joins import checked_broadcast
 from herdline.operators.sequence import with_neighbours
 from herdline.plans import common, preparation
 from herdline.session import output_path, reliable_checkpoint
-from herdline.sources.writers import write_table
+from herdline.sources.writers import current_version, new_version, publish, write_table
 
 KEY = ["cow_id", "date_code", "ts_sec"]
 RECORDING = ["cow_id", "date_code"]
 MODEL_NAME = "behavior_model"
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return output_path(spark, data_dir, MODEL_NAME)
+def stored_model(spark: SparkSession, data_dir: str, name: str = MODEL_NAME) -> str:
+    """The folder of the model stored last for these tables; ``FileNotFoundError`` if there is none."""
+    return current_version(spark, output_path(spark, data_dir, name))
 
 
-def _weighted(rows: DataFrame, weights: DataFrame) -> DataFrame:
+def weighted(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Attach the class weight to each row (one weight row per class, broadcast)."""
     return rows.join(checked_broadcast(weights.select("behavior", "weight")), "behavior", "inner")
 
 
-def _train_side_weights(train_rows: DataFrame) -> DataFrame:
+def train_side_weights(train_rows: DataFrame) -> DataFrame:
     counts = train_rows.groupBy("behavior").agg(F.count(F.lit(1)).alias("n_train"))
     return split_ops.balanced_class_weights(counts)
 
 
-def _stored_run_matches(spark, mdir, fingerprint, params) -> bool:
+def _stored_run(spark: SparkSession, data_dir: str, fingerprint: str, params: forest_ops.ForestParams) -> str | None:
+    """The stored model's folder, if it was trained on the same data with the same parameters."""
     try:
+        mdir = stored_model(spark, data_dir)
         m = forest_ops.load_manifest(spark, mdir)
     except FileNotFoundError:
-        return False
-    return (
+        return None
+    same = (
         m.dataset_fingerprint == fingerprint
         and m.n_estimators == params.n_estimators
         and m.max_depth == params.max_depth
@@ -58,25 +65,20 @@ def _stored_run_matches(spark, mdir, fingerprint, params) -> bool:
         and m.max_fit_rows == params.max_fit_rows
         and abs(m.test_size - params.test_size) < 1e-12
     )
+    return mdir if same else None
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the stored model of these tables, training one only when none is stored.
+def ensure_model(spark: SparkSession, data_dir: str) -> str:
+    """As ``stored_model``, but trains one when none is stored.
 
-    Scoring jobs call this instead of ``train``: checking that a stored model
-    still matches the labelled data means rebuilding that data from every raw
-    sensor line, a full pass that scoring new uploads should not pay for.
-    Retraining on changed labels is the training job's work. A forest without its
-    manifest raises ``FileNotFoundError``.
+    A stored model is taken as it is: checking that it still matches the labelled
+    data means rebuilding that data from every raw sensor line, a full pass that
+    scoring new uploads should not pay for.
     """
-    mdir = model_dir(spark, data_dir)
     try:
-        forest_ops.load_manifest(spark, mdir)
+        return stored_model(spark, data_dir)
     except FileNotFoundError:
-        if forest_ops.forest_without_manifest(spark, mdir):
-            raise
         return train(spark, data_dir)
-    return mdir
 
 
 def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams | None = None, reuse: bool = True) -> str:
@@ -87,13 +89,16 @@ def train(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams |
     """
     params = params or forest_ops.ForestParams()
     dataset = preparation.build_labelled_dataset(spark, data_dir)
-    mdir = model_dir(spark, data_dir)
-    if reuse and _stored_run_matches(spark, mdir, forest_ops.dataset_fingerprint(dataset), params):
-        return mdir
+    stored = _stored_run(spark, data_dir, forest_ops.dataset_fingerprint(dataset), params) if reuse else None
+    if stored:
+        return stored
     ids = common.catalog(spark, data_dir).agg(
         F.sort_array(F.collect_set("cow_id")).alias("cows"), F.sort_array(F.collect_set("date_code")).alias("dates")
     ).first()
+    path = output_path(spark, data_dir, MODEL_NAME)
+    mdir = new_version(path)
     _train_and_store(dataset, mdir, params, list(ids["cows"]), list(ids["dates"]), include_mag=True)
+    publish(spark, path, mdir)
     return mdir
 
 
@@ -106,7 +111,7 @@ def train_on_recordings(
     name: str = "selected_recordings_model",
     params: forest_ops.ForestParams | None = None,
 ) -> tuple[str, int]:
-    """As ``train``, on the listed cows and dates alone; returns the model folder and the number of recordings.
+    """As ``train``, on the listed cows (all, if none are listed) and dates; returns the model folder and the number of recordings.
 
     The model is stored as ``name``, beside that of ``train``. Raises
     ``FileNotFoundError`` when no paired recording is selected.
@@ -115,39 +120,43 @@ def train_on_recordings(
     n_recordings = recordings.count()
     if not n_recordings:
         raise FileNotFoundError(f"no paired recording of cows {sorted(cows)} on {sorted(dates)}")
-    mdir = output_path(spark, data_dir, name)
+    path = output_path(spark, data_dir, name)
+    mdir = new_version(path)
     rows = labelled_dataset(common.readings(spark, data_dir), common.labels(spark, data_dir), recordings, include_mag)
-    write_table(rows, f"{mdir}/dataset")
-    dataset = spark.read.parquet(f"{mdir}/dataset")
+    dataset = _stored(rows, f"{mdir}/dataset")
     _train_and_store(dataset, mdir, params or forest_ops.ForestParams(), list(cows), list(dates), include_mag)
+    publish(spark, path, mdir)
     return mdir, n_recordings
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _train_and_store(
     dataset: DataFrame, mdir: str, params: forest_ops.ForestParams, cows: list[str], dates: list[str], include_mag: bool
 ) -> None:
-    """Split ``dataset``, fit and evaluate the forest, and store everything in ``mdir``."""
+    """Split ``dataset``, fit and evaluate the forest, and store everything in the new folder ``mdir``."""
     spark = dataset.sparkSession
     fingerprint = forest_ops.dataset_fingerprint(dataset)
     features = feature_columns(include_mag)
     quotas = split_ops.split_quotas(dataset, params.test_size)
     classes = split_ops.check_trainable(quotas)
-    write_table(split_ops.stratified_split(dataset, quotas, params.seed), f"{mdir}/split")
-    sided = spark.read.parquet(f"{mdir}/split")
+    sided = _stored(split_ops.stratified_split(dataset, quotas, params.seed), f"{mdir}/split")
 
     train_rows = sided.where(F.col("side") == "train")
     weights = split_ops.balanced_class_weights(quotas.select("behavior", "n_train"))
-    model = forest_ops.fit_forest(_weighted(train_rows, weights), features, classes, params)
+    model = forest_ops.fit_forest(weighted(train_rows, weights), features, classes, params)
 
     test_rows = sided.where(F.col("side") == "test")
     scored = forest_ops.score(model, test_rows.select(*KEY, *features, "behavior"), classes)
-    write_table(scored.select(*KEY, F.col("behavior").alias("truth"), "predicted"), f"{mdir}/test_predictions")
-    counts = metric_ops.confusion_counts(spark.read.parquet(f"{mdir}/test_predictions"))
-    report = metric_ops.classification_report(counts)
-    write_table(report, f"{mdir}/evaluation_report")
-    write_table(metric_ops.confusion_matrix(counts), f"{mdir}/confusion_matrix")
-    write_table(forest_ops.feature_importance(model, features, spark), f"{mdir}/feature_importance")
-    accuracy, macro_f1 = metric_ops.headline_scores(spark.read.parquet(f"{mdir}/evaluation_report"))
+    predictions = _stored(scored.select(*KEY, F.col("behavior").alias("truth"), "predicted"), f"{mdir}/test_predictions")
+    counts = metric_ops.confusion_counts(predictions)
+    report = _stored(metric_ops.classification_report(counts), f"{mdir}/evaluation_report")
+    _stored(metric_ops.confusion_matrix(counts), f"{mdir}/confusion_matrix")
+    _stored(forest_ops.feature_importance(model, features, spark), f"{mdir}/feature_importance")
+    accuracy, macro_f1 = metric_ops.headline_scores(report)
 
     n = quotas.agg(F.sum("n_train").alias("tr"), F.sum("n_test").alias("te")).first()
     manifest = forest_ops.Manifest(
@@ -168,7 +177,7 @@ def _train_and_store(
         forest_dir="forest-" + fingerprint.replace("-", "_"),
         max_fit_rows=params.max_fit_rows,
     )
-    write_table(forest_ops.score(model, dataset.select(*KEY, *features), classes).select(*KEY, "predicted"), f"{mdir}/scores_before_saving")
+    _stored(forest_ops.score(model, dataset.select(*KEY, *features), classes).select(*KEY, "predicted"), f"{mdir}/scores_before_saving")
     forest_ops.save_model(spark, model, manifest, mdir)
 
 
@@ -201,22 +210,22 @@ def train_on_selected_recordings(
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on the held-out seconds."""
-    return spark.read.parquet(f"{stored_model(spark, data_dir)}/evaluation_report")
+    return spark.read.parquet(f"{ensure_model(spark, data_dir)}/evaluation_report")
 
 
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out confusion counts by real class IDs, zero cells included."""
-    return spark.read.parquet(f"{stored_model(spark, data_dir)}/confusion_matrix")
+    return spark.read.parquet(f"{ensure_model(spark, data_dir)}/confusion_matrix")
 
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs ranked by impurity-based importance."""
-    return spark.read.parquet(f"{stored_model(spark, data_dir)}/feature_importance")
+    return spark.read.parquet(f"{ensure_model(spark, data_dir)}/feature_importance")
 
 
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest stored with the model."""
-    m = forest_ops.load_manifest(spark, stored_model(spark, data_dir))
+    m = forest_ops.load_manifest(spark, ensure_model(spark, data_dir))
     return spark.createDataFrame(
         [(
             list(m.cows), list(m.dates), bool(m.include_mag), list(m.feature_columns),
@@ -231,7 +240,7 @@ def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled second as scored by the model in memory, before it was saved, and by the stored one."""
-    mdir = stored_model(spark, data_dir)
+    mdir = ensure_model(spark, data_dir)
     model, manifest = forest_ops.load_model(spark, mdir)
     before = spark.read.parquet(f"{mdir}/scores_before_saving").withColumnRenamed("predicted", "pred_before")
     rows = spark.read.parquet(f"{mdir}/split").select(*KEY, *manifest.feature_columns)
@@ -283,50 +292,55 @@ def persistence_baseline_confusion(spark: SparkSession, data_dir: str) -> DataFr
     return metric_ops.confusion_matrix(reliable_checkpoint(counts))
 
 
-def _fit_and_report(spark, train_rows, test_rows, params) -> DataFrame | None:
-    """Fit on ``train_rows`` with balanced weights and report on ``test_rows``; None below two classes."""
-    features = feature_columns(True)
-    weights = _train_side_weights(train_rows)
+def fit_and_score(
+    train_rows: DataFrame, test_rows: DataFrame, params: forest_ops.ForestParams, features: list[str] | None = None, cached: bool = False
+) -> DataFrame | None:
+    """Keys, ``behavior`` and ``predicted`` of ``test_rows``, by a forest fitted to ``train_rows``; None below two classes.
+
+    Class weights are balanced over ``train_rows``. ``cached`` is as in ``fit_forest``.
+    """
+    features = features or feature_columns(True)
+    weights = reliable_checkpoint(train_side_weights(train_rows))
     classes = sorted(r["behavior"] for r in weights.select("behavior").collect())
     if len(classes) < 2:
         return None
-    model = forest_ops.fit_forest(_weighted(train_rows, weights), features, classes, params)
-    scored = forest_ops.score(model, test_rows.select(*KEY, *features, "behavior"), classes)
+    model = forest_ops.fit_forest(weighted(train_rows, weights), features, classes, params, cached=cached)
+    return forest_ops.score(model, test_rows.select(*KEY, *features, "behavior"), classes).select(*KEY, "behavior", "predicted")
+
+
+def report_on(scored: DataFrame) -> DataFrame:
+    """The classification report of ``fit_and_score`` rows."""
     counts = metric_ops.confusion_counts(scored.select(F.col("behavior").alias("truth"), "predicted"))
     return metric_ops.classification_report(reliable_checkpoint(counts))
 
 
-def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_split_evaluation(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams | None = None) -> DataFrame:
     """Train on the early part of each recording and report on the later part."""
     dataset = preparation.build_labelled_dataset(spark, data_dir)
-    path = output_path(spark, data_dir, "time_split")
-    write_table(split_ops.time_based_split(dataset), path)
-    sided = spark.read.parquet(path)
-    report = _fit_and_report(
-        spark, sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test"), forest_ops.ForestParams()
-    )
-    if report is None:
+    sided = write_table(split_ops.time_based_split(dataset), output_path(spark, data_dir, "time_split"))
+    early, late = sided.where("side = 'train'"), sided.where("side = 'test'")
+    scored = fit_and_score(early, late, params or forest_ops.ForestParams())
+    if scored is None:
         raise ValueError("the early part of the recordings holds fewer than two classes")
-    return report
+    return report_on(scored)
 
 
-def leave_one_cow_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_one_cow_out_evaluation(spark: SparkSession, data_dir: str, params: forest_ops.ForestParams | None = None) -> DataFrame:
     """For each cow, train on all other cows and score that cow's labelled seconds.
 
-    One forest per cow: the loop runs over the list of cows (one small
-    collect); every fit and score is a distributed job over the stored dataset.
+    The forests share one cached table, and several are fitted at the same time.
+    Scores are null for a cow without two classes among the others.
     """
-    dataset = preparation.build_labelled_dataset(spark, data_dir)
-    cows = [r["cow_id"] for r in dataset.groupBy("cow_id").count().orderBy("cow_id").collect()]
-    params = forest_ops.ForestParams()
-    results = []
-    for cow in cows:
-        held = dataset.where(F.col("cow_id") == cow)
-        report = _fit_and_report(spark, dataset.where(F.col("cow_id") != cow), held, params)
-        n_test = held.count()
-        if report is None:
-            results.append((cow, n_test, None, None))
-        else:
-            acc, f1 = metric_ops.headline_scores(report)
-            results.append((cow, n_test, acc, f1))
+    params = params or forest_ops.ForestParams()
+    dataset = forest_ops.in_key_order(preparation.build_labelled_dataset(spark, data_dir)).persist()
+
+    def evaluate(cow: str, n_test: int) -> tuple:
+        scored = fit_and_score(dataset.where(F.col("cow_id") != cow), dataset.where(F.col("cow_id") == cow), params, cached=True)
+        return (cow, n_test, *(metric_ops.headline_scores(report_on(scored)) if scored is not None else (None, None)))
+
+    try:
+        cows = dataset.groupBy("cow_id").count().orderBy("cow_id").collect()
+        results = forest_ops.run_together([functools.partial(evaluate, *row) for row in cows])
+    finally:
+        dataset.unpersist()
     return spark.createDataFrame(results, "cow_id string, n_test bigint, accuracy double, macro_f1 double")

@@ -1,17 +1,55 @@
-"""Writers for the tables the jobs produce."""
+"""Writers for the tables the jobs produce.
+
+A stored table is a folder of versions. Each run writes a new one and then adds
+a line naming it to the folder's list, so a reader finds either the old table or
+the whole new one, and a DataFrame opened earlier goes on reading the files it
+was opened on. Old versions stay until whoever runs the jobs deletes them.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+_LIST = "published_at bigint, version string"
+
+
+def new_version(path: str) -> str:
+    """A folder for the next version of ``path``, which readers don't see before ``publish``."""
+    return f"{path}/version-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``version`` what ``current_version`` finds at ``path``."""
+    row = (time.time_ns(), version.rpartition("/")[2])
+    spark.createDataFrame([row], _LIST).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the version published last; ``FileNotFoundError`` if there is none."""
+    try:
+        last = spark.read.schema(_LIST).parquet(f"{path}/versions").agg(F.max_by("version", F.struct("published_at", "version"))).first()[0]
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"nothing is stored at {path}") from exc
+    return f"{path}/{last}"
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``path``; returns it as read back."""
+    version = new_version(path)
+    df.write.parquet(version)
+    publish(df.sparkSession, path, version)
+    return df.sparkSession.read.parquet(version)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``write_table`` stored last at ``path``."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 #: Every cell is quoted, so text keeps its line breaks and outer white space. An empty cell is empty text; a missing
@@ -23,10 +61,12 @@ _CSV = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV parts, each with a header, at ``path``, replacing what was there."""
-    df.write.mode("overwrite").options(**_CSV, quoteAll=True).csv(path)
+    """Store ``df`` as CSV parts, each with a header, as the new version of ``path``."""
+    version = new_version(path)
+    df.write.options(**_CSV, quoteAll=True).csv(version)
+    publish(df.sparkSession, path, version)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What ``write_csv`` wrote, with the types of ``schema``."""
-    return spark.read.schema(schema).options(**_CSV, multiLine=True, mode="FAILFAST").csv(path)
+    """What ``write_csv`` stored last at ``path``, with the types of ``schema``."""
+    return spark.read.schema(schema).options(**_CSV, multiLine=True, mode="FAILFAST").csv(current_version(spark, path))

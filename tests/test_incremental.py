@@ -48,7 +48,7 @@ def test_dataset_upsert_over_runs_with_a_crash(spark, sf01, monkeypatch):
 
 
 def test_half_a_delivery_is_completed_by_the_next_run(spark, sf01):
-    model, manifest = forest_ops.load_model(spark, training.stored_model(spark, sf01))
+    model, manifest = forest_ops.load_model(spark, training.ensure_model(spark, sf01))
     lines = field_readings(spark, sf01)
     first = lines.agg(F.min("received_at")).first()[0]
     delivery = lines.where(F.col("received_at") == first)

@@ -15,6 +15,12 @@ def trained(spark, sf01):
     return training.train_behavior_model(spark, sf01).first()
 
 
+def test_scoring_without_a_model_is_refused(spark, odd):
+    for job in (prediction.predict_behavior_timeline, prediction.complete_behavior_timeline):
+        with pytest.raises(FileNotFoundError):
+            job(spark, odd)
+
+
 def test_evaluation_tables_agree(spark, sf01, trained):
     quotas = training.split_quotas(spark, sf01).agg(F.sum("n_train"), F.sum("n_test")).first()
     assert (trained.n_train, trained.n_test) == tuple(quotas) and trained.n_features == 26
@@ -71,6 +77,8 @@ def test_model_without_magnetometer_scores_uploads(spark, sf01):
     assert scored.count() == prediction.conform_features_to_model(spark, sf01).count()
     with pytest.raises(FileNotFoundError):
         training.train_on_recordings(spark, sf01, ["C99"], dates)
+    _, everything = training.train_on_recordings(spark, sf01, [], dates, False, "all_cows", params)
+    assert everything == preparation.recording_catalog(spark, sf01).count()
 
 
 def test_csv_keeps_every_value(spark, sf01):
