@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.llm.arrow_text import byte_slices, text_column
+from herdline.operators.joins import checked_broadcast
+from herdline.session import reliable_checkpoint
 from herdline.sources.tables import read_table
 
 #: Common English insults, for documents that nobody labelled.
@@ -51,6 +53,17 @@ def _features(texts: list[str]) -> list[set[str]]:
     return [{f for w in set(_WORD.findall(t.lower())) for f in word_features(w)} for t in texts]
 
 
+def draw_labelled(labels: DataFrame, max_documents: int, id_col: str = "doc_id") -> DataFrame:
+    """About ``max_documents`` of ``labels`` (``id_col``, ``toxic`` 0 or 1) at most, half of them toxic if there are as many.
+
+    The draw depends on a hash of the ID only, so drawing again changes nothing.
+    """
+    sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    share = F.when(F.col("toxic") == 1, max_documents / 2 / max(1, toxic)).otherwise((max_documents - min(toxic, max_documents / 2)) / max(1, clean))
+    return labels.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def informative_features(rows: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
     """Of ``rows`` (``text``, ``toxic``), the features most typical of toxic texts, at most ``limit``."""
 
@@ -131,23 +144,20 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labelled`` (``id_col``, ``text``, ``toxic`` 0 or 1); rows without a label are passed over.
 
-    The telling words are counted over all labelled documents. The voters and the
-    classifier learn from about ``max_documents`` of them at most, half of them
-    toxic if there are as many, drawn by a hash of their ID. Missing a toxic document costs the classifier
-    ``toxic_weight`` times as much as a false alarm. With labels of one
-    kind only, or none, the general list of insults alone decides.
+    The voters and the classifier learn from the documents that ``draw_labelled``
+    takes, and telling words are those that are more frequent among its toxic ones
+    than among its clean ones. Missing a toxic document costs the classifier
+    ``toxic_weight`` times as much as a false alarm. With labels of one kind only,
+    or none, the general list of insults alone decides.
     """
     rows = labelled.where("toxic IN (0, 1)").select(
         F.col(id_col).alias("id"), text_column(labelled).alias("text"), F.col("toxic").cast("int").alias("toxic")
     )
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    drawn = reliable_checkpoint(draw_labelled(rows, max_documents, "id"))
+    sizes = {r.toxic: r["count"] for r in drawn.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({word: 4.0 for word in INSULTS}, -3.0)
-    share = F.when(F.col("toxic") == 1, max_documents / 2 / sizes[1]).otherwise(
-        (max_documents - min(sizes[1], max_documents / 2)) / sizes[0]
-    )
-    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    features = informative_features(rows, sizes[1], sizes[0], max_features)
+    features = informative_features(drawn, sizes[1], sizes[0], max_features)
     features = list(dict.fromkeys([*features, *INSULTS]))
     shared = drawn.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(features)})
 
@@ -197,12 +207,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return source.mapInArrow(score, "id bigint, score double").withColumnRenamed("id", id_col)
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labelled ones; ``held_out`` marks the rest."""
+def document_toxicity(spark: SparkSession, data_dir: str, max_documents: int = 12_000) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones; ``held_out`` marks the rest.
+
+    At most about ``max_documents`` labelled documents are learned from. They are
+    drawn among the labels, so texts are never shuffled.
+    """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = labels.where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    drawn = checked_broadcast(draw_labelled(labels.where("toxic IN (0, 1)"), max_documents))
+    model = fit_toxicity_model(docs.select("doc_id", "text").join(drawn, "doc_id"), max_documents)
     scored = score_toxicity(docs, model)
     predicted = (F.col("score") >= 0.7).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
