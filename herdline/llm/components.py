@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,17 @@ def _only_stars(hooks: DataFrame) -> bool:
     )
     sums = places.groupBy("a").agg(F.sum("hangs").alias("hangs"), F.max("carries").alias("carries"))
     return sums.where("hangs > 1 OR (hangs = 1 AND carries = 1)").isEmpty()
+
+
+def least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the least one that the links ``a`` - ``b`` lead to, for graphs that fit one task."""
+    root = np.arange(n)
+    while True:
+        new = root.copy()
+        least = np.minimum(root[a], root[b])
+        for ends in (a, b, root[a], root[b]):
+            np.minimum.at(new, ends, least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

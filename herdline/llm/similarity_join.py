@@ -3,9 +3,9 @@
 All n-grams have one global order, that of their hashes. The join cuts it into
 fragments (vertical partitions) and uses them twice:
 
-1. *Candidates.* Two sets that are similar enough differ in few n-grams. With one
-   fragment more than that, some fragment is the same in both, so only sets with
-   an equal fragment are ever compared.
+1. *Candidates.* Two sets that are similar enough differ in few n-grams, so with
+   enough fragments some one is the same in both. Only sets with an equal
+   fragment are ever compared.
 2. *Overlaps.* Sets are compared in blocks of bounded size. The n-grams that two
    sets share are counted for each fragment separately and summed for each pair.
 
@@ -16,6 +16,7 @@ this leaves apart from it are compared with the rest.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -25,19 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.llm.arrow_text import byte_slices, mix, shingle_hashes, text_column, word_hashes
-from herdline.llm.components import connected_components
+from herdline.llm.components import connected_components, least_linked
 from herdline.operators.joins import checked_broadcast
 from herdline.session import reliable_checkpoint
 from herdline.sources.tables import read_table
 
 #: Sets compared with one another at a time.
 BLOCK = 256
+#: Sets whose sums are compared with one another at a time.
+SLICE = 1024
 #: n-grams of a fragment whose overlaps are counted at a time.
 FRAGMENT = 8192
 #: Set keys that a task remembers, to pass over copies.
 REMEMBERED_SETS = 1_000_000
 #: Pairs of similar sets that a task gathers to drop repeated ones.
 WAITING_PAIRS = 500_000
+#: Chance that two sets just similar enough share no fragment.
+MISSED = 1e-7
 #: How many more orders a set with too many empty fragments is cut in.
 RECUTS = 4
 
@@ -73,8 +78,24 @@ def _fragment_keys(grams: np.ndarray, fragments: int, spare: int, salt: int, rec
     return np.concatenate([keys[filled], _fragment_keys(grams, fragments, spare, salt, recut + 1)]) if recut < RECUTS else keys
 
 
+@functools.cache
+def fragment_plan(differing: int, size: int) -> tuple[int, int]:
+    """Number of fragments for sets of at least ``size`` n-grams that differ in ``differing`` at most, and how many may be empty.
+
+    One fragment more than the differing n-grams is always enough. Since hashes
+    deal them out evenly, fewer and larger fragments do for large sets: some one
+    holds none of them, but for a chance of ``MISSED``. Texts that only have a
+    passage in common rarely share a large fragment.
+    """
+    fragments = differing + 1
+    while fragments > 32 and (1 - math.exp(-differing / (fragments - 1))) ** (fragments - 1) < MISSED:
+        fragments -= 1
+    spare = int(1.5 * fragments * math.exp(-size / fragments)) + (differing > 1)
+    return fragments + spare, spare
+
+
 def candidate_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets with a similarity of at least ``percent`` / 100 share one or more.
+    """Keys of which two sets with a similarity of at least ``percent`` / 100 share one or more (see ``fragment_plan``).
 
     Sets are cut alike within a class of sizes. A set also gets the cuts of the
     larger classes that a similar set may belong to.
@@ -87,9 +108,7 @@ def candidate_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     while low <= largest:
         high = max(low + 1, int(low * _SIZE_STEP))
         if high > size:
-            needed = 2 * (high - 1) * (100 - percent) // (100 + percent) + 1
-            spare = int(1.5 * needed * math.exp(-low * percent / 100 / needed)) + (needed > 2)
-            keys.append(_fragment_keys(grams, needed + spare, spare, level))
+            keys.append(_fragment_keys(grams, *fragment_plan(2 * (high - 1) * (100 - percent) // (100 + percent), low * percent // 100), level))
         level, low = level + 1, high
     return np.concatenate(keys)
 
@@ -163,22 +182,27 @@ def slot_sums(grams: np.ndarray) -> np.ndarray:
     return (np.bincount(place, (mix(grams) & np.uint64(255)).astype(np.float64), 1 << bits).astype(np.int64) & 255).astype(np.uint8)
 
 
-def _may_be_linked(percent: int) -> Callable:
-    def may_be_linked(family: pa.Table) -> pa.Table:
-        """The members that differ from another one in few enough bytes of their sums."""
-        slots = [np.frombuffer(x, np.uint8) for x in family.column("slots").to_pylist()]
+def _near_parts(percent: int) -> Callable:
+    def near_parts(unit: pa.Table) -> pa.Table:
+        """Parts of a family that may hold links: members that differ in few enough bytes of their sums, and what these lead to."""
+        slots = [np.frombuffer(x, np.uint8) for x in unit.column("slots").to_pylist()]
         fewest = min(map(len, slots))
         slots = np.array([x.reshape(fewest, -1).sum(axis=1, dtype=np.uint8) for x in slots])
-        sizes = family.column("n_shingles").to_numpy()
-        kept = np.zeros(len(slots), bool)
+        sizes, members = unit.column("n_shingles").to_numpy(), unit.column("member").to_numpy()
+        near = []
         for i in range(len(slots) - 1):
             differences = (slots[i + 1 :] != slots[i]).sum(axis=1)
-            near = (100 + percent) * differences <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
-            kept[i + 1 :] |= near
-            kept[i] |= near.any()
-        return family.select(["family", "member"]).filter(pa.array(kept))
+            near.append(i + 1 + np.flatnonzero((100 + percent) * differences <= (100 - percent) * (sizes[i + 1 :] + sizes[i])))
+        a = np.repeat(np.arange(len(near)), [len(x) for x in near])
+        b = np.concatenate([*near, np.zeros(0, np.int64)])
+        # The part is named after its member with the least key.
+        order = np.argsort(members, kind="stable")
+        place = np.argsort(order, kind="stable")
+        family = members[order][least_linked(len(members), place[a], place[b])][place]
+        kept = np.isin(family, members[np.unique(np.concatenate([a, b]))])
+        return pa.table({"family": family[kept], "member": members[kept]})
 
-    return may_be_linked
+    return near_parts
 
 
 def overlaps(sets: list[np.ndarray], asks: np.ndarray) -> np.ndarray:
@@ -258,12 +282,22 @@ def similarity_groups(
     families = pairs.unionByName(pairs.select("family", F.col("family").alias("member"))).distinct()
     families = reliable_checkpoint(families)
 
+    # Rows with the same ID and text. Only these need a shuffle to be taken once.
+    repeated = reliable_checkpoint(sets.where("id IS NOT NULL").groupBy("id", "text_hash").count().where("count > 1").drop("count"))
+    repeats = not repeated.isEmpty()
+
     def texts_of(members: DataFrame) -> DataFrame:
+        """``member`` and ``text``, once each."""
+        row = ["id", "text_hash"]
         wanted = members.select(F.col("member").alias("set_key")).distinct().join(named, "set_key")
-        return source.join(checked_broadcast(wanted.select("id", "text_hash", F.col("set_key").alias("member"))), ["id", "text_hash"])
+        texts = source.join(checked_broadcast(wanted.select(*row, F.col("set_key").alias("member"))), row)
+        if repeats:
+            several = texts.join(checked_broadcast(repeated), row, "left_semi").dropDuplicates(["member"])
+            texts = texts.join(checked_broadcast(repeated), row, "left_anti").unionByName(several)
+        return texts.select("member", "text")
 
-    def in_blocks(families: DataFrame) -> DataFrame:
-        return families.join(families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "family")
+    def in_parts(families: DataFrame, size: int, name: str) -> DataFrame:
+        return families.join(families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / size).alias(name)), "family")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in byte_slices(whole, "text")):
@@ -271,12 +305,16 @@ def similarity_groups(
             columns = [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("member"), *columns], ["member", "n_shingles", "slots"])
 
-    # Texts with a passage in common may share a fragment by chance. A byte for each n-gram rules most of them out.
-    sized = reliable_checkpoint(in_blocks(families))
-    slots = texts_of(families).select("member", "text").mapInArrow(sums, "member bigint, n_shingles bigint, slots binary")
-    slots = slots.dropDuplicates(["member"]).join(checked_broadcast(sized.where("blocks = 1")), "member")
-    small = slots.groupBy("family").applyInArrow(_may_be_linked(percent), "family bigint, member bigint")
-    families = reliable_checkpoint(small.unionByName(sized.where("blocks > 1").select("family", "member")))
+    # Texts with a passage in common may share a fragment by chance. A byte for each n-gram tells most of them apart.
+    # Large families are cut into slices, and each two slices meet once.
+    sliced = in_parts(families, SLICE, "slices").withColumn("slice", F.pmod(F.xxhash64("member"), F.col("slices")))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("other")
+    sliced = sliced.select("family", "member", "slice", other).select(
+        "family", "member", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")
+    )
+    slots = texts_of(families).mapInArrow(sums, "member bigint, n_shingles bigint, slots binary").join(checked_broadcast(sliced), "member")
+    near = slots.groupBy("family", "low", "high").applyInArrow(_near_parts(percent), "family bigint, member bigint")
+    families = reliable_checkpoint(near.distinct())
 
     # The n-grams of the members that are left, as bytes.
     def gram_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,10 +322,9 @@ def similarity_groups(
             grams = pa.array([g.tobytes() for g in _gram_sets(batch.column("text"), words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("member"), grams], ["member", "grams"])
 
-    grams = texts_of(families).dropDuplicates(["member"]).select("member", "text")
-    grams = reliable_checkpoint(grams.mapInArrow(gram_bytes, "member bigint, grams binary"))
+    grams = reliable_checkpoint(texts_of(families).mapInArrow(gram_bytes, "member bigint, grams binary"))
 
-    sized = in_blocks(families)
+    sized = in_parts(families, BLOCK, "blocks")
     block = F.pmod(F.xxhash64("member"), F.col("blocks"))
     is_first = F.col("member") == F.col("family")
     all_blocks = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
@@ -327,9 +364,9 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
     times = groups.where("doc_id IS NOT NULL").groupBy(row).agg(F.count(F.lit(1)).alias("n"), F.first("component_id").alias("component_id"))
     # Only documents that go or are repeated are looked up, so the others' texts need not move.
     special = checked_broadcast(times.where("doc_id <> component_id OR n > 1").select(*row, (F.col("doc_id") == F.col("component_id")).alias("stays")))
-    rows = docs.withColumn("text_hash", F.xxhash64(text_column(docs)))
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64(text_column(docs)).alias("text_hash"))
     once = rows.join(special.where("stays"), row, "left_semi").dropDuplicates(row)
-    return rows.join(special, row, "left_anti").unionByName(once).select(docs.columns)
+    return rows.join(special, row, "left_anti").unionByName(once).select("document.*")
 
 
 def document_similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

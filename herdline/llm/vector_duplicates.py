@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.llm.components import connected_components
+from herdline.llm.components import connected_components, least_linked
 from herdline.session import reliable_checkpoint
 from herdline.sources.tables import read_table
 
@@ -109,20 +109,6 @@ def _encode_rows(width: int, bands: int) -> Callable:
     return encode_rows
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the least one that the links ``a`` - ``b`` lead to."""
-    root = np.arange(n)
-    while True:
-        new = root.copy()
-        least = np.minimum(root[a], root[b])
-        for ends in (a, b, root[a], root[b]):
-            np.minimum.at(new, ends, least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _compare(cosine: float, width: int, bands: int) -> Callable:
     def links_of(unit, signs, factors, values, slices, band) -> tuple[np.ndarray, np.ndarray]:
         """Linked pairs of one band's vectors that share no earlier band; of two slices, only pairs across them."""
@@ -161,7 +147,7 @@ def _compare(cosine: float, width: int, bands: int) -> Callable:
         a, b = np.concatenate(found_a), np.concatenate(found_b)
         links = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
         some = np.flatnonzero(links)
-        return pa.table({"vector_key": keys[some], "links": links[some].astype(np.int64), "root": keys[_roots(len(keys), a, b)][some]})
+        return pa.table({"vector_key": keys[some], "links": links[some].astype(np.int64), "root": keys[least_linked(len(keys), a, b)][some]})
 
     return compare
 
