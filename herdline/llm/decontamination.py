@@ -53,8 +53,11 @@ class BenchmarkIndex:
         self.min_similarity = min_similarity
         hashes, at = word_hashes(pa.array(texts, pa.string()), WHITE_SPACE_AND_PUNCTUATION)
         rows: dict[bytes, tuple[list, np.ndarray]] = {}
+        short: dict[tuple[int, int], list] = {}
         for item_id, a, b in zip(item_ids, at[:-1], at[1:], strict=True):
-            if b - a >= WORDS:
+            if 0 < b - a < WORDS:
+                short.setdefault((int(b - a), int(shingle_hashes(hashes[a:b], WORDS)[0])), []).append(item_id)
+            elif b - a >= WORDS:
                 words = hashes[a:b]
                 if (key := words.tobytes()) not in rows:
                     rows[key] = ([], shingle_hashes(words, WORDS))
@@ -76,6 +79,13 @@ class BenchmarkIndex:
             for place in places[rarest[:needed]].tolist():
                 self.holders.setdefault(place, []).append(k)
 
+        #: By number of words: the hashes of the items with fewer than ``WORDS``, sorted, and the first one's place among ``items``.
+        self.short: dict[int, tuple[np.ndarray, int]] = {}
+        for size in sorted({n for n, _ in short}):
+            same_size = sorted(h for n, h in short if n == size)
+            self.short[size] = (np.array(same_size, np.uint64), len(self.items))
+            self.items += [Item(short[size, h], np.zeros(0, np.int64), np.zeros(0, np.int64), 0.0) for h in same_size]
+
     def places(self, shingles: np.ndarray) -> np.ndarray:
         """Place of each shingle among the known ones, -1 for any other."""
         if not len(self.known):
@@ -93,6 +103,10 @@ class BenchmarkIndex:
             similarity, start = self._best_window(at, places[at], len(places), self.items[k])
             if similarity >= self.min_similarity:
                 found[k] = (similarity, start)
+        for size, (hashes, first) in self.short.items():
+            runs = shingle_hashes(words, size) if len(words) >= size else words[:0]
+            same, starts, _ = np.intersect1d(runs, hashes, return_indices=True)
+            found |= {first + k: (1.0, start) for k, start in zip(np.searchsorted(hashes, same).tolist(), starts.tolist())}
         return found
 
     def _best_window(self, at: np.ndarray, places: np.ndarray, n_shingles: int, item: Item) -> tuple[float, int]:
@@ -168,7 +182,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
     """``doc_id``, ``item_id``, ``similarity`` and ``first_word`` of every benchmark item found in a document.
 
     ``first_word`` counts words from 0; case and ASCII punctuation don't matter.
-    Items and texts of fewer than five words, null ones too, match nothing.
+    An item of fewer than five words is found where exactly these words stand in
+    a row. Null items and texts, and those without words, match nothing.
     Repeated rows give repeated results; other columns are ignored.
     """
     spark = docs.sparkSession

@@ -167,10 +167,11 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     """
     sized = sized_documents(docs)
     mixed = mix_documents(sized, source_targets(source_sizes(sized), fewest=1.0))
-    row = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
-    mixed = mixed.groupBy(*row).agg(F.max("copies").alias("_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(mixed, same).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    mixed = mixed.groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    copy = F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")
+    return rows.join(mixed, same).select("document", copy).select("document.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

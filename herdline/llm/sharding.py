@@ -37,13 +37,15 @@ def place_cells(loads: np.ndarray, n_shards: int) -> np.ndarray:
     return placed
 
 
-def _measured(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` with the columns that decide on a row's shard, all starting with an underscore."""
+def _measures(docs: DataFrame, id_col: str) -> list[Column]:
+    """What decides on the shard of a row of ``docs``; all names start with an underscore."""
     text = text_column(docs)
-    return docs.withColumns({
-        "_id": F.col(id_col), "_size": (F.octet_length(text) + 8).cast("bigint"), "_text_key": F.xxhash64(text),
-        "_tokens": F.coalesce(F.expr(WORD_COUNT), F.lit(0)),
-    })
+    return [
+        F.col(id_col).alias("_id"),
+        (F.octet_length(text) + 8).cast("bigint").alias("_size"),
+        F.xxhash64(text).alias("_text_key"),
+        F.coalesce(F.expr(WORD_COUNT), F.lit(0)).alias("_tokens"),
+    ]
 
 
 def _loads() -> list[Column]:
@@ -51,7 +53,7 @@ def _loads() -> list[Column]:
 
 
 def _in_cells(rows: DataFrame, large: DataFrame, n_shards: int) -> DataFrame:
-    """``_measured`` rows with their ``_cell`` and ``_piece``; ``large`` has the groups that get several cells."""
+    """measured rows with their ``_cell`` and ``_piece``; ``large`` has the groups that get several cells."""
     rows = rows.join(F.broadcast(large), "_text_key", "left")
     common = F.pmod("_text_key", F.lit(n_shards * CELLS_PER_SHARD))
     cell = F.when(F.col("_pieces").isNull(), common).otherwise(F.col("_text_key"))
@@ -60,7 +62,7 @@ def _in_cells(rows: DataFrame, large: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _plan(rows: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
-    """The large groups of ``_measured`` rows, and shard and first slot of each cell."""
+    """The large groups of measured rows, and shard and first slot of each cell."""
     spark = rows.sparkSession
     total = [max(1, x or 0) for x in rows.agg(*_loads()).first()]
     loads = rows.groupBy("_text_key").agg(*_loads())
@@ -84,8 +86,7 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> Dat
     shard unless they hold more than a sixteenth of one. Repeated rows get slots
     of their own; other columns are ignored.
     """
-    rows = _measured(docs.select(id_col, "text"), id_col).withColumn("_crc", F.crc32(text_column(docs))).drop("text", id_col)
-    rows = reliable_checkpoint(rows)
+    rows = reliable_checkpoint(docs.select(*_measures(docs, id_col), F.crc32(text_column(docs)).alias("_crc")))
     large, plan = _plan(rows, n_shards)
     in_cell = F.row_number().over(Window.partitionBy("_cell", "_piece").orderBy("_id", "_text_key"))
     numbered = _in_cells(rows, large, n_shards).withColumn("_in_cell", in_cell).join(F.broadcast(plan), ["_cell", "_piece"])
@@ -96,10 +97,11 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> Dat
 def with_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id") -> DataFrame:
     """``docs``, all columns, with the ``shard`` of ``assign_shards`` in place of any it has. Texts stay in place, without a shuffle."""
     others = [c for c in docs.columns if c != "shard"]
-    measured = _measured(docs.select(others), id_col)
-    large, plan = _plan(reliable_checkpoint(measured.select("_id", "_size", "_text_key", "_tokens")), n_shards)
+    measures = _measures(docs, id_col)
+    large, plan = _plan(reliable_checkpoint(docs.select(measures)), n_shards)
+    measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("_document"), *measures)
     placed = _in_cells(measured, large, n_shards).join(F.broadcast(plan), ["_cell", "_piece"])
-    return placed.select(*others, "shard")
+    return placed.select("_document.*", "shard")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,16 @@ def test_only_documents_with_items_go(spark):
     assert find_benchmark_passages(docs.limit(0), items).collect() == []
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = ["Tiny item!", "tiny", "three word item", "one two three four", "...", "tiny item"]
+    texts = ["a tiny, ITEM here", "tinyitem", "word three item", "x one two three four", "one two three", "Tiny", *odd_texts()]
+    benchmark = spark.createDataFrame([*enumerate(items)], ITEMS)
+    found = find_benchmark_passages(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(0, 0, 1), (0, 5, 1), (0, 1, 1), (3, 3, 1), (5, 1, 0)}
+    assert len(found) == 5 and all(r.similarity == 1 for r in found)
+    assert {r.doc_id for r in drop_contaminated(documents(spark, texts), benchmark).collect()} == {1, 2, 4, *range(6, len(texts))}
+
+
 def test_no_near_copy_just_above_the_limit_is_missed(spark):
     rng = random.Random(2)
     items = [prose(rng, 50).split() for _ in range(500)]
