@@ -1,4 +1,4 @@
-"""Raw CSV folders as the line tables the jobs consume.
+"""Raw CSV folders, imported into the line tables the jobs consume.
 
 Layout under a sensor root::
 
@@ -6,129 +6,146 @@ Layout under a sensor root::
     behavior_labels/individual/<cow>_<date_code>.csv    label files
 
 Every cell is read as text. Files may order their columns differently or lack
-optional ones, and Spark binds a multi-file CSV read by position, so columns
-are resolved per file: each file's header is read once, files are grouped by
-header, each group is read with its own column names, and the groups are
-unioned by name. Absent columns are NULL, as in the line tables.
-
-Line IDs: ``reading_id`` / ``label_id`` join a hash of the file's path with the
-line's place in the file. They ascend in line order, which the first-label-wins
-rule relies on, and stay the same when other files are added. File paths are
-relative to the root, as in the tables.
+optional ones, so each file's first line says where its cells belong. Blank cells
+are empty text; columns that a file lacks are NULL.
+
+An archive grows, so it is imported: a stream that stops when nothing new is left
+reads each file once, in one pass, and remembers it in its checkpoint. Each batch of
+files is stored with a register that numbers them. Line IDs join that number with
+the line's place in the file: they ascend in line order, which the first-label-wins
+rule relies on, and never change. File paths are relative to the root.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException, StreamingQueryException
 
 from herdline.functions.paths import LABEL_FOLDER, SENSOR_FOLDER
+from herdline.operators.joins import checked_broadcast
+from herdline.session import output_path
 
 SENSOR_COLUMNS = ["timestamp", "accel_x_mps2", "accel_y_mps2", "accel_z_mps2", "mag_x_uT", "mag_y_uT", "mag_z_uT"]
 LABEL_COLUMNS = ["timestamp", "behavior"]
 
 #: Bits of a line ID that hold the line's place in its file: 16 million lines, or 19 days at 10 Hz.
 LINE_BITS = 24
+#: Most files that one batch of an import takes up; their numbers follow from the batch's.
+BATCH_FILES = 10_000
+#: Most columns that a file may have.
+MAX_COLUMNS = 32
 
-
-def _file_number(path_col: str = "file_path") -> F.Column:
-    """A positive number for a file, from its path alone."""
-    return F.shiftrightunsigned(F.xxhash64(path_col), LINE_BITS + 1)
-
-
-def _with_line_ids(lines: DataFrame, id_col: str) -> DataFrame:
-    """``lines`` with ``id_col`` in place of ``_start`` and ``_order``, which give the order within a file."""
-    place = F.row_number().over(Window.partitionBy("file_path").orderBy("_start", "_order"))
-    too_long = F.raise_error(F.concat(F.lit("too many lines in "), "file_path")).cast("bigint")
-    line_id = F.when(place < 1 << LINE_BITS, F.shiftleft(_file_number(), LINE_BITS) + place).otherwise(too_long)
-    return lines.select(line_id.alias(id_col), *[c for c in lines.columns if c not in ("_start", "_order")])
+_OPTIONS = {
+    "header": False, "multiLine": True, "escape": '"', "emptyValue": "", "recursiveFileLookup": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxFilesPerTrigger": BATCH_FILES,
+    "maxFileAge": "36500d",  # files that arrive late are new however old they are
+}
 
 
-def _relative(root: str) -> F.Column:
+def path_below(root: str) -> Column:
     """``_metadata.file_path`` made relative to ``root`` (URL escapes such as %20 undone)."""
     prefix = root.rstrip("/") + "/"
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^file:", ""))
+    path = F.url_decode(F.replace(F.regexp_replace(F.col("_metadata.file_path"), r"^file:", ""), F.lit("+"), F.lit("%2B")))
     start = F.instr(path, prefix)
     return F.when(start > 0, F.substr(path, start + F.lit(len(prefix)))).otherwise(path)
 
 
-def list_files(spark: SparkSession, root: str, folder: str, name_glob: str) -> DataFrame:
-    """Paths (relative to ``root``) of files under ``root/folder`` whose names match ``name_glob``.
+def _named_cells(wanted: list[str]) -> Callable:
+    """From rows in file order (``file_path``, then cells by place) to ``wanted`` cells by name.
+
+    A file's first row becomes line 0, with its names in ``header``.
+    """
 
-    Only the listing is read: the binary file source skips file contents when
-    the content column is not selected. Raises ``FileNotFoundError`` if the
-    folder is missing; no matching file gives an empty table.
+    def named_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, places, line = None, {}, 0
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            edges = [i for i, path in enumerate(paths) if i == 0 or path != paths[i - 1]] + [len(paths)]
+            for start, stop in zip(edges[:-1], edges[1:]):
+                rows = batch.slice(start, stop - start)
+                names = None
+                if paths[start] != file:
+                    file, line = paths[start], 0
+                    names = [(c[0].as_py() or "").strip().removeprefix("\ufeff") for c in rows.columns[1:]]
+                    places = {name: k for k, name in reversed([*enumerate(names, 1)])}
+                cells = [rows.column(places[c]).fill_null("") if c in places else pa.nulls(len(rows), pa.string()) for c in wanted]
+                header = pa.array([names, *[None] * (len(rows) - 1)], pa.list_(pa.string()))
+                lines = pa.array(range(line, line + len(rows)), pa.int64())
+                yield pa.RecordBatch.from_arrays([rows.column(0), lines, header, *cells], ["file_path", "line_no", "header", *wanted])
+                line += len(rows)
+
+    return named_cells
+
+
+def import_files(
+    spark: SparkSession, folder: str, state_dir: str, wanted: list[str], required: list[str], file_path: Column, name_glob: str = "*.csv"
+) -> DataFrame:
+    """Import the CSV files under ``folder`` that ``state_dir`` doesn't have yet; returns the lines of all imported ones.
+
+    The lines have ``file_no``, ``file_path`` (as computed by that expression, such
+    as ``path_below``), ``line_no`` from 1 and the ``wanted`` cells. Files that were
+    imported before are not read again, whatever happens to them. Raises
+    ``FileNotFoundError`` if the folder is missing, and ``ValueError`` if a file
+    lacks a ``required`` column; its batch is then not imported.
     """
-    base = f"{root.rstrip('/')}/{folder}"
+    cells = [f"_c{k}" for k in range(MAX_COLUMNS)]
+    names = ", ".join(f"{c} string" for c in wanted)
+    stored = f"file_path string, line_no bigint, header array<string>, {names}"
+    problem: list[str] = []
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = f"{state_dir}/lines/batch={batch_id}"
+        batch.mapInArrow(_named_cells(wanted), stored).write.mode("overwrite").parquet(lines)  # a batch is repeated if it was cut short
+        files = spark.read.parquet(lines).where("line_no = 0")
+        lacks = F.array_except(F.array(*map(F.lit, required)), "header").alias("lacks")
+        bad = files.select("file_path", lacks).where(F.size("lacks") > 0).first()
+        if bad:
+            problem.append(f"{bad.file_path} missing required columns: {bad.lacks}")
+            raise ValueError(problem[0])
+        number = F.lit(batch_id * BATCH_FILES) + F.row_number().over(Window.orderBy("file_path"))
+        files.select(number.cast("bigint").alias("file_no"), "file_path").write.mode("overwrite").parquet(f"{state_dir}/files/batch={batch_id}")
+
     try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", name_glob)
-            .option("recursiveFileLookup", "true")
-            .load(base)
-        )
-    except Exception as exc:
+        source = spark.readStream.schema(", ".join(f"{c} string" for c in cells)).options(**_OPTIONS, pathGlobFilter=name_glob).csv(folder)
+    except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise FileNotFoundError(f"missing folder {base}") from exc
+            raise FileNotFoundError(f"missing folder {folder}") from exc
         raise
-    return listing.select(_relative(root).alias("file_path"), "length")
-
-
-def _headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
-    """First line of each file, grouped: header text -> absolute paths (URL escapes undone)."""
-    lines = spark.read.text(paths).select(
-        F.url_decode(F.col("_metadata.file_path")).alias("p"),
-        F.col("_metadata.file_block_start").alias("b"),
-        F.monotonically_increasing_id().alias("i"),
-        "value",
-    )
-    firsts = lines.where(F.col("b") == 0).groupBy("p").agg(F.min_by("value", "i").alias("header"))
-    grouped = firsts.groupBy("header").agg(F.collect_list("p").alias("files")).collect()
-    return {r["header"]: r["files"] for r in grouped}
-
-
-def _read_lines(spark: SparkSession, root: str, folder: str, name_glob: str, wanted: list[str], id_col: str,
-                required: list[str]) -> DataFrame:
-    files = list_files(spark, root, folder, name_glob)
-    base = f"{root.rstrip('/')}/"
-    shared = files.groupBy(_file_number().alias("n")).agg(F.collect_list("file_path").alias("files")).where(F.size("files") > 1).first()
-    if shared:
-        raise ValueError(f"rename one of these files, their paths have the same hash: {shared.files}")
-    paths = [base + r["file_path"] for r in files.where(F.col("length") > 0).collect()]
-    out = None
-    if paths:
-        for header, group in _headers(spark, paths).items():
-            names = [h.strip() for h in header.split(",")]
-            missing = [c for c in required if c not in names]
-            if missing:
-                raise ValueError(f"{group[0]} missing required columns: {missing}")
-            schema = ", ".join(f"`{n}` string" for n in names)
-            part = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(group)
-            part = part.select(
-                F.col("_metadata.file_block_start").alias("_start"),
-                F.monotonically_increasing_id().alias("_order"),
-                _relative(root).alias("file_path"),
-                *[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in wanted],
-            )
-            out = part if out is None else out.unionByName(part)
-    if out is None:
-        schema = ", ".join([f"{id_col} bigint", "file_path string"] + [f"{c} string" for c in wanted])
-        return spark.createDataFrame([], schema)
-    return _with_line_ids(out, id_col)
+    writer = source.select(file_path.alias("file_path"), *cells).writeStream.foreachBatch(store)
+    try:
+        writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    except StreamingQueryException as exc:
+        if problem:
+            raise ValueError(problem[0]) from exc
+        raise
+    try:
+        files = spark.read.schema("file_no bigint, file_path string, batch bigint").parquet(f"{state_dir}/files")
+    except AnalysisException:  # nothing to import yet
+        return spark.createDataFrame([], f"file_no bigint, file_path string, line_no bigint, {names}")
+    lines = spark.read.schema(f"{stored}, batch bigint").parquet(f"{state_dir}/lines").where("line_no > 0")
+    return lines.join(checked_broadcast(files), ["batch", "file_path"]).select("file_no", "file_path", "line_no", *wanted)
 
 
-def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
-    """All sensor files under ``root`` as an ``imu_readings`` table.
+def _line_table(spark: SparkSession, root: str, folder: str, name_glob: str, wanted: list[str], id_col: str, required: list[str]) -> DataFrame:
+    state_dir = output_path(spark, root, f"imported_{id_col.removesuffix('_id')}_files")
+    lines = import_files(spark, f"{root.rstrip('/')}/{folder}", state_dir, wanted, required, path_below(root), name_glob)
+    too_long = F.raise_error(F.concat(F.lit("too many lines in "), "file_path")).cast("bigint")
+    line_id = F.when(F.col("line_no") < 1 << LINE_BITS, F.shiftleft("file_no", LINE_BITS) + F.col("line_no")).otherwise(too_long)
+    return lines.select(line_id.alias(id_col), "file_path", *wanted)
 
-    A file lacking a required column raises ``ValueError`` naming the file and
-    the columns, before any data is read.
-    """
-    return _read_lines(spark, root, SENSOR_FOLDER, "*.csv", SENSOR_COLUMNS, "reading_id", SENSOR_COLUMNS[:4])
+
+def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All sensor files under ``root`` as an ``imu_readings`` table; new ones are imported first (see ``import_files``)."""
+    return _line_table(spark, root, SENSOR_FOLDER, "*.csv", SENSOR_COLUMNS, "reading_id", SENSOR_COLUMNS[:4])
 
 
 def read_label_tree(spark: SparkSession, root: str) -> DataFrame:
-    """All label files ``C*_*.csv`` under ``root`` as a ``behavior_labels`` table."""
-    return _read_lines(spark, root, LABEL_FOLDER, "C*_*.csv", LABEL_COLUMNS, "label_id", LABEL_COLUMNS)
+    """All label files ``C*_*.csv`` under ``root`` as a ``behavior_labels`` table; new ones are imported first."""
+    return _line_table(spark, root, LABEL_FOLDER, "C*_*.csv", LABEL_COLUMNS, "label_id", LABEL_COLUMNS)
 
 
 def read_class_names_json(spark: SparkSession, path: str | None) -> DataFrame | None:
