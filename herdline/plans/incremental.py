@@ -10,7 +10,8 @@ as processed.
   high-water mark of ``received_at`` are folded into the field state
   (``herdline.streaming.field_state``), which rescores every touched hour.
 - ``incremental_labelled_dataset_upsert``: sensor and label lines not stored
-  by an earlier committed run are stored; the (recording, hour) partitions
+  by an earlier committed run are stored. A record of how many lines each stretch
+  of a file had, and which, tells where to look for them. The (recording, hour) partitions
   they touch, plus all partitions of recordings that became paired, are
   recomputed from all stored lines and replace their old partitions.
 """
@@ -36,12 +37,14 @@ from herdline.operators import labels as label_ops
 from herdline.operators import readings as reading_ops
 from herdline.operators.catalog import recording_catalog
 from herdline.operators.features import feature_columns
-from herdline.operators.joins import checked_broadcast, file_line_counts
+from herdline.operators.joins import checked_broadcast
 from herdline.plans import training
-from herdline.session import output_path
+from herdline.session import output_path, reliable_checkpoint
 from herdline.sources import behavior_labels, class_names, field_readings, imu_readings
 from herdline.streaming.field_state import apply_batch, overwrite_partitions, read_state_table
 
+#: Line IDs of a file that are recorded together.
+STRETCH = 65_536
 TIMELINE_SCHEMA = "file_path string, ts_sec bigint, pred_behavior bigint, pred_behavior_name string"
 DATASET_KEY = ["cow_id", "date_code", "ts_sec"]
 DATASET_SCHEMA = ", ".join(
@@ -139,6 +142,51 @@ def _recording_part(cow: F.Column, date: F.Column, ts: F.Column) -> F.Column:
     return F.concat_ws(".", cow, date, _hour(ts))
 
 
+def _stretches(lines: DataFrame, id_col: str) -> DataFrame:
+    """Number and digest of the lines in each stretch of ``STRETCH`` line IDs of a file."""
+    return lines.groupBy("file_path", F.floor(F.col(id_col) / STRETCH).alias("stretch")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.bit_xor(F.xxhash64(id_col)).alias("digest")
+    )
+
+
+def _recorded(spark: SparkSession, store: str, run: int) -> DataFrame | None:
+    """``_stretches`` of the lines stored before ``run``."""
+    record = _read_or_none(spark, f"{store}_record")
+    if record is None:
+        return None
+    return record.where(F.col("run") < run).groupBy("file_path", "stretch").agg(
+        F.sum("n_lines").alias("n_lines"), F.bit_xor("digest").alias("digest")
+    )
+
+
+def unseen_lines(lines: DataFrame, store: str, id_col: str, run: int) -> DataFrame:
+    """The ``lines`` that no run before ``run`` has put into ``store``.
+
+    Only stretches that differ from the record are looked at, and only those that
+    were stored in part are compared line by line.
+    """
+    spark, place = lines.sparkSession, ["file_path", "stretch"]
+    known = _recorded(spark, store, run)
+    if known is None:
+        return lines
+    known = known.select(*place, F.col("n_lines").alias("known_lines"), F.col("digest").alias("known_digest"))
+    changed = _stretches(lines, id_col).join(known, place, "left").where("known_lines IS NULL OR n_lines <> known_lines OR digest <> known_digest")
+    changed = checked_broadcast(changed.select(*place, F.col("known_lines").isNotNull().alias("in_part")))
+    stretch = F.floor(F.col(id_col) / STRETCH)
+    new = lines.withColumn("stretch", stretch).join(changed, place)
+    partly = changed.where("in_part")
+    if partly.isEmpty():
+        return new.select(lines.columns)
+    stored = spark.read.parquet(store).where(F.col("run") < run).select("file_path", id_col, stretch.alias("stretch"))
+    return new.join(stored.join(partly, place, "left_semi").select(id_col), id_col, "left_anti").select(lines.columns)
+
+
+def record_lines(new: DataFrame, store: str, id_col: str, run: int) -> DataFrame:
+    """Add the lines that ``run`` stored to the record; returns every file with its number of lines so far."""
+    overwrite_partitions(_stretches(new, id_col).withColumn("run", F.lit(run).cast("bigint")), f"{store}_record", ["run"])
+    return _recorded(new.sparkSession, store, run + 1).groupBy("file_path").agg(F.sum("n_lines").alias("n_lines"))
+
+
 def upsert_labelled_dataset(imu_lines: DataFrame, label_lines: DataFrame, state_dir: str) -> DataFrame:
     """Merge sensor and label lines not yet processed into the labelled dataset state.
 
@@ -150,21 +198,16 @@ def upsert_labelled_dataset(imu_lines: DataFrame, label_lines: DataFrame, state_
     run = (last["run"] + 1) if last else 1
     imu_store, lab_store = f"{state_dir}/imu_lines", f"{state_dir}/label_lines"
 
-    def unseen(lines: DataFrame, store: str, id_col: str) -> DataFrame:
-        stored = _read_or_none(spark, store)
-        if stored is None:
-            return lines
-        earlier = stored.where(F.col("run") < run).select(id_col)
-        return lines.join(earlier, id_col, "left_anti")
-
-    new_imu = unseen(imu_lines, imu_store, "reading_id").withColumn("spart", _sensor_part())
-    new_lab = unseen(label_lines, lab_store, "label_id").withColumn("lpart", _label_part())
+    new_imu = reliable_checkpoint(unseen_lines(imu_lines, imu_store, "reading_id", run)).withColumn("spart", _sensor_part())
+    new_lab = reliable_checkpoint(unseen_lines(label_lines, lab_store, "label_id", run)).withColumn("lpart", _label_part())
     overwrite_partitions(new_imu.withColumn("run", F.lit(run).cast("bigint")), imu_store, ["spart", "run"])
     overwrite_partitions(new_lab.withColumn("run", F.lit(run).cast("bigint")), lab_store, ["lpart", "run"])
+    imu_files = record_lines(new_imu, imu_store, "reading_id", run)
+    lab_files = record_lines(new_lab, lab_store, "label_id", run)
     imu_all = spark.read.parquet(imu_store).where(F.col("run") <= run)
     lab_all = spark.read.parquet(lab_store).where(F.col("run") <= run)
 
-    catalog_now = recording_catalog(file_line_counts(imu_all), file_line_counts(lab_all))
+    catalog_now = recording_catalog(imu_files, lab_files)
     overwrite_partitions(catalog_now.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/catalog", ["run"])
     catalog = checked_broadcast(spark.read.parquet(f"{state_dir}/catalog").where(F.col("run") == run).drop("run"))
     previous = _read_or_none(spark, f"{state_dir}/catalog")

@@ -47,6 +47,22 @@ def test_dataset_upsert_over_runs_with_a_crash(spark, sf01, monkeypatch):
         assert all(abs(a - b) < 1e-9 for a, b in zip(g[3:-1], w[3:-1]))
 
 
+def test_only_changed_stretches_are_compared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "STRETCH", 10)
+    store = f"{tmp_path}/lines"
+    lines = spark.range(95).select(F.col("id").alias("reading_id"), F.when(F.col("id") < 40, "a").otherwise("b").alias("file_path"))
+    seen = set()
+    for run, condition in enumerate(["reading_id < 25", "reading_id < 25", "reading_id < 33", "reading_id % 7 <> 0", "true"], 1):
+        new = incremental.unseen_lines(lines.where(condition), store, "reading_id", run)
+        found = {r.reading_id for r in new.collect()}
+        given = {r.reading_id for r in lines.where(condition).collect()}
+        assert found == given - seen
+        seen |= given
+        new.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(store)
+        files = incremental.record_lines(spark.createDataFrame([(i, "a" if i < 40 else "b") for i in found], "reading_id bigint, file_path string"), store, "reading_id", run)
+        assert {r.file_path: r.n_lines for r in files.collect()} == {f: n for f, n in (("a", sum(i < 40 for i in seen)), ("b", sum(i >= 40 for i in seen))) if n}
+
+
 def test_half_a_delivery_is_completed_by_the_next_run(spark, sf01):
     model, manifest = forest_ops.load_model(spark, training.ensure_model(spark, sf01))
     lines = field_readings(spark, sf01)
