@@ -11,16 +11,19 @@ from herdline.session import reliable_checkpoint
 # Such tables have one row per file or class, far below this at any realistic
 # scale; beyond it the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+# The same for its size, by Spark's estimate of a row. In memory it takes about three times as much.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` materialised, then hinted for broadcast if it has at most ``max_rows`` rows.
+    """``small`` materialised, then hinted for broadcast if it has at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES``.
 
     The table is checkpointed first so that the count and the join read the
     same stored rows instead of recomputing them from the large inputs.
     """
     stored = reliable_checkpoint(small)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    row_bytes = stored._jdf.schema().defaultSize()
+    return F.broadcast(stored) if stored.count() <= min(max_rows, BROADCAST_MAX_BYTES // row_bytes) else stored
 
 
 def file_line_counts(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
