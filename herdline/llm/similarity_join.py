@@ -297,7 +297,8 @@ def similarity_groups(
         return texts.select("member", "text")
 
     def in_parts(families: DataFrame, size: int, name: str) -> DataFrame:
-        return families.join(families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / size).alias(name)), "family")
+        large = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / size).alias(name)).where(F.col(name) > 1)
+        return families.join(checked_broadcast(large), "family", "left").withColumn(name, F.coalesce(name, F.lit(1).cast("bigint")))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in byte_slices(whole, "text")):
