@@ -3,12 +3,12 @@
 A text is a sequence of units. A run of ``RUN`` units is an anchor if its least
 unit, by hash, lies at either edge of the run. Whether it does depends on the run
 alone, not on what surrounds it, so equal passages have equal anchors wherever
-they stand. The fingerprint keeps the least anchor hashes, a sketch of constant
-size from which the likeness of two texts is estimated.
+they stand. The fingerprint keeps the anchors whose hash lies below a limit: all of
+a short text, and one in ``ONE_IN`` of a long one, so it grows with the text. Two
+fingerprints are compared below the lower limit of both, where neither lacks any.
 
-Units are words. Short texts have too few of them and also get anchors over
-pieces of three characters; texts of middling length have both sketches, so that
-any two texts of similar length share one.
+Units are words. Texts under ``CHARACTERS_BELOW`` have few of them and also get
+anchors over pieces of three characters, for comparing them with each other.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = 4
-SKETCH_SIZE = 64
-#: Texts under the first length get character anchors, from the second length on word anchors.
-CHARACTERS_BELOW, WORDS_FROM = 240, 150
+#: So many anchors are always kept, if the text has them.
+FEWEST = 64
+#: Of a long text, one anchor in so many is kept.
+ONE_IN = 4
+CHARACTERS_BELOW = 240
+_ALL = 1 << 32
 
 _WORDS = r"filter(split({text}, '[ \t-\r]+'), w -> w <> '')"
 _PIECES = "transform(sequence(1, greatest(char_length({text}) - 2, 1)), i -> substring({text}, i, 3))"
@@ -46,29 +49,29 @@ def word_anchors(text: str) -> Column:
 
 
 def _sketch(units: str) -> str:
-    hashes = f"transform({anchors(units)}, a -> a.hash & 4294967295L)"
-    return f"slice(sort_array(array_distinct({hashes})), 1, {SKETCH_SIZE})"
+    """SQL for the kept ``hashes`` in ascending order, and the limit ``below`` which none is missing."""
+    hashes = f"sort_array(array_distinct(transform({anchors(units)}, a -> a.hash & {_ALL - 1}L)))"
+    limit = f"IF(size(h) <= {FEWEST}, {_ALL}L, greatest({_ALL // ONE_IN}L, h[{FEWEST - 1}] + 1))"
+    return f"""transform(array({hashes}), h -> named_struct('hashes', filter(h, x -> x < {limit}), 'below', {limit}))[0]"""
 
 
 def sketches(text: str) -> Column:
     """Struct of the sketches ``words`` and ``characters`` of the column ``text`` (null: empty text).
 
-    Either is null where the text's length doesn't call for it.
+    The latter is null for texts that are too long for it.
     """
     full = f"coalesce({text}, '')"
-    length = f"char_length({full})"
+    pieces = f"IF({full} = '', array(), {_PIECES.format(text=full)})"
     return F.expr(
-        f"""named_struct(
-            'words', CASE WHEN {length} >= {WORDS_FROM} THEN {_sketch(_WORDS.format(text=full))} END,
-            'characters', CASE WHEN {length} < {CHARACTERS_BELOW} THEN
-                IF({length} = 0, array(), {_sketch(_PIECES.format(text=full))}) END)"""
+        f"""named_struct('words', {_sketch(_WORDS.format(text=full))},
+                         'characters', CASE WHEN char_length({full}) < {CHARACTERS_BELOW} THEN {_sketch(pieces)} END)"""
     )
 
 
 def fingerprint(sketch: Column) -> Column:
     """The sketches as text, eight hexadecimal digits for each anchor."""
     digits = [
-        F.coalesce(F.concat(F.lit(mark), F.array_join(F.transform(sketch[kind], lambda h: F.lpad(F.hex(h), 8, "0")), "")), F.lit(""))
+        F.coalesce(F.concat(F.lit(mark), F.array_join(F.transform(sketch[kind]["hashes"], lambda h: F.lpad(F.hex(h), 8, "0")), "")), F.lit(""))
         for mark, kind in (("w", "words"), ("c", "characters"))
     ]
     return F.concat(*digits)
@@ -77,15 +80,16 @@ def fingerprint(sketch: Column) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """Estimated share (0 to 1) of anchors that two texts have in common; 0 if either is null.
 
-    It is twice the common anchors over those of both texts. Texts of very
-    different length have no sketch in common and get 0.
+    It is twice the common anchors over those of both texts. Of two short texts,
+    the greater share of word and character anchors counts.
     """
 
     def one(kind: str) -> Column:
-        a, b = left[kind], right[kind]
-        least = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH_SIZE)
-        common = F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.greatest(F.size(least), F.lit(1))
-        return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(2 * common / (1 + common))
+        limit = F.least(left[kind]["below"], right[kind]["below"])
+        a, b = (F.filter(side[kind]["hashes"], lambda h: h < limit) for side in (left, right))
+        both = F.size(a) + F.size(b)
+        share = F.when(both == 0, F.lit(1.0)).otherwise(2 * F.size(F.array_intersect(a, b)) / both)
+        return F.when(left[kind].isNotNull() & right[kind].isNotNull(), share)
 
     return F.coalesce(F.greatest(one("words"), one("characters")), F.lit(0.0))
 
