@@ -115,7 +115,7 @@ def test_texts_of_any_two_lengths_are_comparable(spark):
     passage, long = prose(rng, 60), prose(rng, 5000)
     short = " ".join(long.split()[:12])
     pairs = [(f"{prose(rng, 2500)} {passage} {prose(rng, 2500)}", f"{passage} {prose(rng, 5000)}"), (short, long), (short, prose(rng, 60)), ("", ""), (None, short)]
-    frame = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprints.sketches(c).alias(c) for c in "ab"))
+    frame = spark.createDataFrame(pairs, "a string, b string").select(*(fingerprints.sketches(c).alias(c) for c in "ab")).cache()
     sizes = F.size("a.words.hashes").alias("a"), F.size("b.words.hashes").alias("b")
     got = frame.select(fingerprints.likeness(F.col("a"), F.col("b")).alias("near"), *sizes).collect()
     assert got[0].near > 0 and got[1].near >= 0 and [r.near for r in got[2:]] == [0.0, 1.0, 0.0]
@@ -125,10 +125,11 @@ def test_texts_of_any_two_lengths_are_comparable(spark):
     base = long.split()
     for kept in (4500, 2500, 800):
         other = " ".join([*base[:kept], *prose(rng, 5000 - kept).split()])
-        frame = spark.createDataFrame([(long, other)], "a string, b string")
-        exact = frame.select(*(F.array_distinct(F.transform(fingerprints.word_anchors(c), lambda x: x["hash"])).alias(c) for c in "ab"))
+        frame = spark.createDataFrame([(long, other)], "a string, b string").cache()
+        exact = frame.select(*(F.array_distinct(F.transform(fingerprints.word_anchors(c), lambda x: x["hash"])).alias(c) for c in "ab")).cache()
         exact = exact.select(2 * F.size(F.array_intersect("a", "b")) / (F.size("a") + F.size("b"))).first()[0]
-        near = frame.select(fingerprints.likeness(fingerprints.sketches("a"), fingerprints.sketches("b"))).first()[0]
+        near = frame.select(*(fingerprints.sketches(c).alias(c) for c in "ab")).cache()
+        near = near.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0]
         assert abs(near - exact) < 0.08
 
 
