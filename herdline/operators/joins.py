@@ -26,6 +26,15 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(stored) if stored.count() <= min(max_rows, BROADCAST_MAX_BYTES // row_bytes) else stored
 
 
+def partitions_to_read(keys: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``, checked for broadcast; joined to a stored table, they are the partitions Spark reads.
+
+    Spark prunes partitions by a table only if that has a filter which looks
+    selective. The one given here keeps every value but null and empty text.
+    """
+    return checked_broadcast(keys.select(column).distinct()).where(F.length(F.col(column).cast("string")) > 0)
+
+
 def file_line_counts(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
     """One row per file with its number of lines (valid or not)."""
     return lines.groupBy(F.col(path_col).alias("file_path")).agg(F.count(F.lit(1)).alias("n_lines"))

@@ -37,7 +37,7 @@ from herdline.operators import labels as label_ops
 from herdline.operators import readings as reading_ops
 from herdline.operators.catalog import recording_catalog
 from herdline.operators.features import feature_columns
-from herdline.operators.joins import checked_broadcast
+from herdline.operators.joins import checked_broadcast, partitions_to_read
 from herdline.plans import training
 from herdline.session import output_path, reliable_checkpoint
 from herdline.sources import behavior_labels, class_names, field_readings, imu_readings
@@ -237,15 +237,13 @@ def upsert_labelled_dataset(imu_lines: DataFrame, label_lines: DataFrame, state_
         .select(F.concat_ws(".", "cow_id", "date_code", F.element_at(F.split("spart", r"\."), -1)).alias("dpart"))
     )
     affected = label_parts.unionByName(sensor_parts).unionByName(paired_label_parts).unionByName(paired_sensor_parts)
-    # One row for each touched hour of a recording. With a filter, Spark prunes the stored partitions by this table.
-    touched = checked_broadcast(affected.distinct()).where("dpart <> ''")
+    touched = partitions_to_read(affected, "dpart")  # one row for each touched hour of a recording
 
     if not touched.isEmpty():
         prefix = F.concat_ws(".", "cow_id", "date_code")
         hours = touched.select(F.regexp_replace("dpart", r"\.[^.]*$", "").alias("recording"), F.regexp_extract("dpart", r"[^.]*$", 0).alias("_h"))
         sensor_hours = hours.join(catalog.withColumn("recording", prefix), "recording")
-        sensor_hours = checked_broadcast(sensor_hours.select(F.concat_ws(".", "tag_id", "date_code", "_h").alias("spart")).distinct())
-        sensor_hours = sensor_hours.where("spart <> ''")
+        sensor_hours = partitions_to_read(sensor_hours.select(F.concat_ws(".", "tag_id", "date_code", "_h").alias("spart")), "spart")
         readings = reading_ops.clean_readings(imu_all.join(sensor_hours, "spart", "left_semi").drop("spart", "run"))
         labels = label_ops.clean_labels(lab_all.join(touched.select(F.col("dpart").alias("lpart")), "lpart", "left_semi").drop("lpart", "run"))
         rows = ds_ops.labelled_dataset(readings, labels, catalog, include_mag=True)
@@ -254,7 +252,7 @@ def upsert_labelled_dataset(imu_lines: DataFrame, label_lines: DataFrame, state_
 
     quarantine = reading_ops.quarantine_lines(new_imu.drop("spart"), ["reading_id"])
     overwrite_partitions(quarantine.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/quarantine_readings", ["run"])
-    touched_labels = new_lab.select("lpart").distinct()
+    touched_labels = partitions_to_read(new_lab, "lpart")
     kept = label_ops.clean_labels(lab_all.join(touched_labels, "lpart", "left_semi").drop("lpart", "run"))
     bad_labels = label_ops.quarantine_bad_labels(new_lab.drop("lpart"), kept)
     overwrite_partitions(bad_labels.withColumn("run", F.lit(run).cast("bigint")), f"{state_dir}/quarantine_labels", ["run"])

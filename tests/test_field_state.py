@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdline.operators.field import field_second_features
+from herdline.operators.joins import partitions_to_read
 from herdline.streaming import field_state
 
 HOUR = 1_700_000_000 // 3600
@@ -77,3 +78,13 @@ def test_lines_without_a_time_are_only_stored(spark, tmp_path):
     field_state.apply_batch(_lines(spark, ["a"], [], []), state, 1)
     assert spark.read.parquet(f"{state}/lines").count() == 1
     assert not (tmp_path / "state" / "features").exists()
+
+
+def test_only_the_partitions_of_the_table_are_read(spark, tmp_path):
+    spark.range(60).select("id", (F.col("id") % 6).alias("day"), F.concat(F.lit("p"), F.col("id") % 6).alias("part")).createOrReplaceTempView("rows")
+    for column, value in (("day", 3), ("part", "p3")):
+        spark.table("rows").write.partitionBy(column).parquet(f"{tmp_path}/{column}")
+        wanted = partitions_to_read(spark.createDataFrame([(value,), (value,), (None,)], spark.table("rows").select(column).schema), column)
+        read = spark.read.parquet(f"{tmp_path}/{column}").join(wanted, column, "left_semi")
+        assert {r.id % 6 for r in read.collect()} == {3} and read.count() == 10
+        assert "dynamicpruning" in read._jdf.queryExecution().executedPlan().toString()
