@@ -2,8 +2,9 @@
 
 Each line becomes a 128-bit hash. Grouping by hash finds the lines of many documents
 and the latest document with each, which keeps it; a join brings this back to the
-others. What leaves the comparison isn't text but a bitmap for each document that
-marks the lines to drop.
+others. The few lines that make up much of the corpus are joined by broadcast, so they
+don't meet in one task. What leaves the comparison isn't text but a bitmap for each
+document that marks the lines to drop.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ def line_key(line: Column) -> Column:
     return F.when(only_ascii, F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
 
 
+#: A key with more than one in so many lines is common. There are fewer common keys than this.
+COMMON = 1000
+
+
 def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """For each document that loses lines: ``doc_id``, ``text_hash``, ``n_dropped`` and ``dropped``.
 
@@ -43,9 +48,14 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int =
         F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "position", "text_hash"
     )
     lines = reliable_checkpoint(lines)
-    repeated = lines.groupBy("h1", "h2").agg(F.countDistinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
-    repeated = repeated.where(F.col("docs") >= min_docs).drop("docs")
-    dropped = lines.join(repeated, ["h1", "h2"]).where("doc_id <> keeper")
+    repeated = lines.groupBy("h1", "h2").agg(
+        F.countDistinct("doc_id").alias("docs"), F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper")
+    )
+    is_common = F.col("n") * COMMON > lines.count()
+    repeated = reliable_checkpoint(repeated.where(F.col("docs") >= min_docs).select("h1", "h2", "keeper", is_common.alias("common")))
+    common, others = F.broadcast(repeated.where("common")), repeated.where("NOT common")
+    joined = lines.join(common, ["h1", "h2"]).unionByName(lines.join(common, ["h1", "h2"], "left_anti").join(others, ["h1", "h2"]))
+    dropped = joined.where("doc_id <> keeper")
     word, bit = (F.col("position") / 64).cast("int"), F.expr("shiftleft(1L, position % 64)")
     words = dropped.groupBy("doc_id", "text_hash", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     bitmaps = words.groupBy("doc_id", "text_hash").agg(

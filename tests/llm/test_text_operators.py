@@ -77,7 +77,9 @@ def test_rare_toxic_words_are_told_from_ordinary_ones_when_few_documents_are_dra
     assert set(weights) == {*toxic, *toxicity.INSULTS}
 
 
-def test_line_dedup_equals_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 20, 100_000])
+def test_line_dedup_equals_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)  # none, some or all keys count as common
     rng = random.Random(3)
     lines = [f"  Line number {i} of the pool \t" for i in range(12)] + ["short", "", "É accented line of text É", "é accented line of text é"]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 90))) for _ in range(25)] + odd_texts()
