@@ -3,7 +3,7 @@
 Raw neck-collar readings (accelerometer, optional magnetometer) and per-second
 behaviour labels arrive as text cells. The jobs in this package parse and clean
 them, summarise each second into motion features, pair sensor files with label
-files, train and evaluate a class-balanced random forest with Spark MLlib, and
+files, train and evaluate a class-balanced random forest, and
 score uploaded field files into behaviour timelines, in batch, incrementally
 or as a stream.
 

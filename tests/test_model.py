@@ -86,3 +86,18 @@ def test_forest_learns_and_round_trips(spark, learnable):
 def test_missing_model_is_refused(spark):
     with pytest.raises(FileNotFoundError):
         forest_ops.load_model(spark, tempfile.mkdtemp(prefix="herdline-empty-"))
+
+
+def test_a_forest_depends_on_its_rows_only(spark, learnable):
+    features, params = feature_columns(True), forest_ops.ForestParams(n_estimators=6)
+    rows = learnable.withColumn("weight", F.lit(1.0))
+    rows = rows.where("ts_sec % 3 > 0")
+    forests = [forest_ops.fit_forest(rows.repartition(n), features, CLASSES, params) for n in (2, 7)]
+    first, second = ([tuple(map(str, r)) for r in forest.trees.orderBy("tree").collect()] for forest in forests)
+    assert first == second and len(set(r[1:] for r in first)) == 6
+
+
+def test_missing_inputs_are_refused(spark, learnable):
+    rows = learnable.withColumns({"weight": F.lit(1.0), "accel_x_mps2_std": F.lit(None).cast("double")})
+    with pytest.raises(Exception, match="a model input is null"):
+        forest_ops.fit_forest(rows, feature_columns(True), CLASSES, forest_ops.ForestParams(n_estimators=2))
