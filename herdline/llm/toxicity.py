@@ -1,14 +1,14 @@
 """Toxicity scores by weak supervision.
 
-1. *Voters.* Words and word beginnings that mark toxic texts are found in the
-   labelled documents and dealt to many lexicon voters (whole words) and pattern
-   voters (beginnings of words). A general list of insults and the annotators
-   vote too.
+1. *Voters.* Words, word beginnings and shapes of a text (its length, and how much of
+   it is capitals, digits, symbols or repeated words) that are more frequent in toxic or in clean texts are
+   found in the labelled documents and dealt to many lexicon voters (whole words) and
+   pattern voters (the others). A general list of insults and the annotators vote too.
 2. *Label model.* A generative model with one hidden label per document
    estimates how often each voter fires on toxic and on clean documents, and how
    far voters repeat each other, without treating any single one as the truth.
-3. *Classifier.* A logistic regression on the words and beginnings is trained on
-   the label model's posterior, and scores every text.
+3. *Classifier.* A logistic regression on the same features is trained on the mean of
+   the label model's posterior and the annotators' labels, and scores every text.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ INSULTS = (
 BEGINNINGS = (5, 6, 7)
 REMEMBERED_WORDS = 300_000
 _WORD = regex.compile(r"\p{L}+")
+_KINDS = {"capitals": r"\p{Lu}", "digits": r"\p{Nd}", "symbols": r"[^\pL\pM\pN\s]"}
 
 
 def word_features(word: str) -> list[str]:
@@ -49,8 +51,21 @@ class ToxicityModel:
     bias: float
 
 
-def _features(texts: list[str]) -> list[set[str]]:
-    return [{f for w in set(_WORD.findall(t.lower())) for f in word_features(w)} for t in texts]
+def shape_features(texts: pa.Array, words: list[list[str]]) -> list[list[str]]:
+    """For each text its length and its shares of some kinds of characters and of repeated ``words``, in steps of a factor of two."""
+    lengths = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+    counts = [pc.count_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in _KINDS.values()]
+    step = lambda part, whole: int(1000 * part // max(1, whole)).bit_length()
+    return [
+        [f"length {int(n).bit_length()}*", f"repeats {step(len(found) - len(set(found)), len(found))}*"]
+        + [f"{kind} {step(count[i], n)}*" for kind, count in zip(_KINDS, counts)]
+        for i, (n, found) in enumerate(zip(lengths, words, strict=True))
+    ]
+
+
+def _features(texts: pa.Array) -> list[set[str]]:
+    words = [_WORD.findall(t.lower()) for t in texts.to_pylist()]
+    return [{*shapes, *(f for w in set(found) for f in word_features(w))} for found, shapes in zip(words, shape_features(texts, words))]
 
 
 def draw_labelled(labels: DataFrame, max_documents: int, id_col: str = "doc_id") -> DataFrame:
@@ -64,13 +79,16 @@ def draw_labelled(labels: DataFrame, max_documents: int, id_col: str = "doc_id")
     return labels.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
 
 
-def informative_features(rows: DataFrame, n_toxic: int, n_clean: int, limit: int) -> list[str]:
-    """Of ``rows`` (``text``, ``toxic``), the features most typical of toxic texts, at most ``limit``."""
+def informative_features(rows: DataFrame, n_toxic: int, n_clean: int, limit: int) -> dict[str, bool]:
+    """Of ``rows`` (``text``, ``toxic``), the features most typical of toxic or of clean texts, at most ``limit``, and whether of toxic ones.
+
+    Rare features count if they are much more frequent in toxic texts, others if chance hardly explains the difference.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in byte_slices(whole, "text")):
             counts: dict[str, list[int]] = {}
-            for found, toxic in zip(_features(batch.column("text").to_pylist()), batch.column("toxic").to_pylist()):
+            for found, toxic in zip(_features(batch.column("text")), batch.column("toxic").to_pylist()):
                 for f in found:
                     counts.setdefault(f, [0, 0])[toxic] += 1
             yield pa.RecordBatch.from_arrays(
@@ -79,12 +97,13 @@ def informative_features(rows: DataFrame, n_toxic: int, n_clean: int, limit: int
             )
 
     counts = rows.mapInArrow(explode, "feature string, toxic bigint, clean bigint").groupBy("feature")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic >= 2")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean >= 2")
     in_toxic = (F.col("toxic") + 0.5) / (n_toxic + 1)
     in_clean = (F.col("clean") + 0.5) / (n_clean + 1)
     surplus = (in_toxic - in_clean) / F.sqrt(in_toxic / (n_toxic + 1) + in_clean / (n_clean + 1))
-    best = counts.where(in_toxic > 3 * in_clean).orderBy(surplus.desc(), "feature").limit(limit)
-    return [r.feature for r in best.select("feature").collect()]
+    telling = ((F.col("toxic") >= 2) & (in_toxic > 3 * in_clean)) | (F.abs(surplus) > 4)
+    best = counts.where(telling).orderBy(F.abs(surplus).desc(), "feature").limit(limit)
+    return {r.feature: r.surplus > 0 for r in best.select("feature", surplus.alias("surplus")).collect()}
 
 
 def label_posterior(votes: np.ndarray, prior: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -145,8 +164,8 @@ def fit_toxicity_model(
     """Learn from ``labelled`` (``id_col``, ``text``, ``toxic`` 0 or 1); rows without a label are passed over.
 
     The voters and the classifier learn from the documents that ``draw_labelled``
-    takes, and telling words are those that are more frequent among its toxic ones
-    than among its clean ones. Missing a toxic document costs the classifier
+    takes, and telling features are those that are more frequent among its toxic ones
+    than among its clean ones, or the other way round. Missing a toxic document costs the classifier
     ``toxic_weight`` times as much as a false alarm. With labels of one kind only,
     or none, the general list of insults alone decides.
     """
@@ -157,13 +176,13 @@ def fit_toxicity_model(
     sizes = {r.toxic: r["count"] for r in drawn.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({word: 4.0 for word in INSULTS}, -3.0)
-    features = informative_features(drawn, sizes[1], sizes[0], max_features)
-    features = list(dict.fromkeys([*features, *INSULTS]))
+    telling = dict.fromkeys(INSULTS, True) | informative_features(drawn, sizes[1], sizes[0], max_features)
+    features = list(telling)
     shared = drawn.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(features)})
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in byte_slices(whole, "text")):
-            at = [[shared.value[f] for f in found if f in shared.value] for found in _features(batch.column("text").to_pylist())]
+            at = [[shared.value[f] for f in found if f in shared.value] for found in _features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(at, pa.list_(pa.int32()))], ["toxic", "found"])
 
     seen = drawn.mapInArrow(present, "toxic int, found array<int>").collect()
@@ -171,12 +190,12 @@ def fit_toxicity_model(
     for i, row in enumerate(seen):
         x[i, row.found] = 1
     gold = np.array([float(r.toxic) for r in seen])
-    marks = np.array([f.endswith("*") for f in features])
-    groups = [np.flatnonzero(marks == kind)[k::voters_of_a_kind] for kind in (False, True) for k in range(voters_of_a_kind)]
+    kinds = np.array([2 * f.endswith("*") + telling[f] for f in features])
+    groups = [np.flatnonzero(kinds == kind)[k::voters_of_a_kind] for kind in range(4) for k in range(voters_of_a_kind)]
     groups = [g for g in groups if len(g)] + [np.array([features.index(w) for w in INSULTS])]
     votes = np.column_stack([(x[:, g].sum(axis=1) > 0).astype(float) for g in groups] + [gold])
     posterior = label_posterior(votes, np.where(gold == 1, 0.95, 0.02))
-    weights = _logistic_regression(x, posterior, toxic_weight)
+    weights = _logistic_regression(x, (posterior + gold) / 2, toxic_weight)
     return ToxicityModel(dict(zip(features, map(float, weights[:-1]), strict=True)), float(weights[-1]))
 
 
@@ -195,11 +214,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             scores = []
-            for text in batch.column("text").to_pylist():
-                words = set(_WORD.findall(text.lower()))
+            texts = [_WORD.findall(text.lower()) for text in batch.column("text").to_pylist()]
+            for listed, shapes in zip(texts, shape_features(batch.column("text"), texts)):
+                words = set(listed)
                 for word in [w for w in words if w not in known]:
                     known[word] = [f for f in word_features(word) if f in weights]
-                found = {f for w in words if known[w] for f in known[w]}
+                found = {f for w in words if known[w] for f in known[w]} | {f for f in shapes if f in weights}
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, bias + sum(weights[f] for f in sorted(found)))))))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
 

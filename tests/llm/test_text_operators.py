@@ -66,6 +66,19 @@ def test_toxicity_separates_held_out_texts(spark, odd_docs):
     assert toxicity.fit_toxicity_model(labelled.limit(0)).weights
 
 
+def test_toxicity_is_what_the_labels_mark(spark):
+    # Made-up texts, of which long ones, shouted ones or those without a frequent word are labelled.
+    rng = random.Random(4)
+    texts = [" ".join(prose(rng, rng.choice((20, 80))).split() + ["common"] * (i % 3 > 0)) for i in range(600)]
+    texts = [text.upper() if i % 5 == 0 else text for i, text in enumerate(texts)]
+    for marks in (lambda t: len(t.split()) > 50, str.isupper, lambda t: "common" not in t.lower()):
+        rows = spark.createDataFrame([(i, t, int(marks(t))) for i, t in enumerate(texts)], "doc_id bigint, text string, toxic int")
+        model = toxicity.fit_toxicity_model(rows.where("doc_id < 400"))
+        scored = toxicity.score_toxicity(rows.where("doc_id >= 400"), model).join(rows, "doc_id").collect()
+        toxic, clean = ([r.score for r in scored if r.toxic == kind] for kind in (1, 0))
+        assert sum(a > b for a in toxic for b in clean) > 0.95 * len(toxic) * len(clean)
+
+
 def test_rare_toxic_words_are_told_from_ordinary_ones_when_few_documents_are_drawn(spark):
     # Ordinary and toxic words are made up for the test.
     rng = random.Random(9)
