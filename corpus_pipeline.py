@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from herdline.llm.decontamination import drop_contaminated
-from herdline.llm.language import fit_language_model, keep_known_languages
+from herdline.llm.language import fit_language_model, with_known_languages
 from herdline.llm.mixing import repeat_to_mix
 from herdline.llm.sharding import with_shards
 from herdline.llm.similarity_join import keep_one_of_each_group
@@ -23,8 +23,8 @@ SHARDS = 24
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is in no known language."""
-    return keep_known_languages(docs, fit_language_model(docs))
+    """Add the language of each text; drop documents in no known one."""
+    return with_known_languages(docs, fit_language_model(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ def _corpus(spark, folder):
 def test_stages_keep_clean_documents_and_all_columns(spark, tmp_path):
     rows, texts = _corpus(spark, tmp_path)
     got = corpus_pipeline.run(spark, str(tmp_path))
-    assert got.columns == [*spark.read.parquet(f"{tmp_path}/documents.parquet").columns, "shard"]
-    kept = got.drop("shard").collect()
+    assert got.columns == [*spark.read.parquet(f"{tmp_path}/documents.parquet").columns, "lang_pred", "shard"]
+    assert {r.lang_pred for r in got.collect()} <= {"aa", "bb"}
+    kept = got.drop("lang_pred", "shard").collect()
     assert {tuple(r) for r in kept} <= set(rows)
     without_language = {53 + 1 + k for k in (0, 1, 2, 3)}  # null, empty, blank, without letters
     assert {r.doc_id for r in kept} == set(range(len(texts))) - set(range(40, 54)) - without_language

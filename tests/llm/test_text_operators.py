@@ -46,10 +46,12 @@ def test_languages_of_known_and_unknown_words(spark, odd_docs):
     docs = documents(spark, ["abcde gfedc abgfd", "stuvé xwvut", *odd_texts()])
     got = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
     assert (got[0], got[1]) == ("aa", "zz") and [got[i] for i in range(2, 6)] == ["und"] * 4
-    kept = language.keep_known_languages(odd_docs, model)
-    assert kept.columns == odd_docs.columns and {r.doc_id for r in kept.collect()} == {4, 5, 6, 7}
+    kept = language.with_known_languages(odd_docs, model)
+    assert kept.columns == [*odd_docs.columns, "lang_pred"] and {r.doc_id for r in kept.collect()} == {4, 5, 6, 7}
+    identified = {r.doc_id: r.lang_pred for r in language.identify_languages(odd_docs, model).collect()}
+    assert all(r.lang_pred == identified[r.doc_id] for r in kept.collect())
     foreign = documents(spark, ["слова чужого письма", "слова и abcde"])
-    assert [r.doc_id for r in language.keep_known_languages(foreign, model).collect()] == [1]
+    assert [r.doc_id for r in language.with_known_languages(foreign, model).collect()] == [1]
     nothing = language.fit_language_model(_languages(spark).limit(0))
     assert {r.lang_pred for r in language.identify_languages(odd_docs, nothing).collect()} == {"und"}
 
