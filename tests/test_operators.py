@@ -381,3 +381,15 @@ def test_hourly_activity_alerts_match_brute_force(spark):
     assert [(r.enough_seconds, r.enough_peers, r.z_score) for r in got if r.file_path == "farm/short"] == [(False, False, None)]
     assert all(r.z_score is None for r in got if r.pred_behavior == 6)
     assert {r.hour_of_day for r in got} == {0, 2, 5, 10}
+
+
+def test_duplicates_share_all_their_text(spark):
+    cells = ("1", "2", "3")
+    lines = [
+        (1, SENSOR, "5", *cells, None, "7", None), (2, SENSOR, "5", *cells, "7", None, None), (3, SENSOR, "5", *cells, None, "7", None),
+        (4, SENSOR, "5.0", *cells, None, "7", None), (5, SENSOR + "x", "5", *cells, None, "7", None), (6, SENSOR, "5", *cells, None, "7", None),
+    ]
+    found = reading_ops.duplicate_readings(spark.createDataFrame(lines, IMU_SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [(1, SENSOR, "5", 3)]
+    # Only lines that share a hash are grouped by their text.
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
