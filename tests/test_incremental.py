@@ -47,6 +47,13 @@ def test_dataset_upsert_over_runs_with_a_crash(spark, sf01, monkeypatch):
         assert all(abs(a - b) < 1e-9 for a, b in zip(g[3:-1], w[3:-1]))
 
 
+def test_first_upsert_stores_sensor_lines_once(spark, sf001, tmp_path, monkeypatch):
+    copied, store = [], incremental.reliable_checkpoint
+    monkeypatch.setattr(incremental, "reliable_checkpoint", lambda df: copied.append(df.columns) or store(df))
+    incremental.upsert_labelled_dataset(imu_readings(spark, sf001), behavior_labels(spark, sf001), str(tmp_path))
+    assert not [columns for columns in copied if "reading_id" in columns]
+
+
 def test_only_changed_stretches_are_compared(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "STRETCH", 10)
     store = f"{tmp_path}/lines"
