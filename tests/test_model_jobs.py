@@ -55,6 +55,11 @@ def test_prediction_reports_sum_to_the_timeline(spark, sf01, trained):
     assert keys == sorted(keys) and 0 < keys[0][0] and keys[-1][0] <= 1 + 1e-12
 
 
+def test_reports_score_uploads_once(spark, sf01, trained):
+    for report in (prediction.predicted_behavior_bouts, prediction.predicted_class_counts, prediction.field_file_activity_alerts):
+        assert "EvalPython" not in report(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_complete_timeline_takes_labels_first(spark, sf01, trained):
     timeline = prediction.complete_behavior_timeline(spark, sf01)
     assert timeline.count() == preparation.per_second_features(spark, sf01).count()
