@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdline.operators import forest as forest_ops
+from herdline.operators.features import feature_columns
 from herdline.plans import prediction, preparation, training
 from herdline.session import output_path
 from herdline.sources import class_names, field_readings
@@ -100,3 +101,16 @@ def test_csv_keeps_every_value(spark, sf01):
     dataset = preparation.labelled_dataset_csv_export(spark, sf01).select(exact)
     written = preparation.build_labelled_dataset(spark, sf01).select(exact)
     assert dataset.exceptAll(written).count() == 0 and dataset.count() == written.count()
+
+
+def test_training_scores_each_second_once(spark, tmp_path, monkeypatch):
+    features = feature_columns(False)
+    rows = spark.range(200).select(
+        F.lit("C1").alias("cow_id"), F.lit("0725").alias("date_code"), F.col("id").alias("ts_sec"),
+        *[(F.col("id") % 2 + F.lit(k)).cast("double").alias(c) for k, c in enumerate(features)], (F.col("id") % 2).alias("behavior"),
+    )
+    scored, score = [], forest_ops.score
+    monkeypatch.setattr(forest_ops, "score", lambda model, rows, *more: scored.append(rows.count()) or score(model, rows, *more))
+    training._train_and_store(rows, str(tmp_path), forest_ops.ForestParams(n_estimators=3), ["C1"], ["0725"], include_mag=False)
+    assert scored == [200]
+    assert spark.read.parquet(f"{tmp_path}/test_predictions").where("truth = predicted").count() == 40
